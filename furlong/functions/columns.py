@@ -22,6 +22,18 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Raw scores are snapped to this grid. Summing the same leaf values in a
+# different order can leave two equal scores one unit in the last place
+# apart; snapping turns such near-ties back into ties, identically in any
+# engine, because it uses only IEEE multiply, add and floor.
+RAW_SCALE = 1e10
+
+
+def snap_raw(c: Column | str) -> Column:
+    """``floor(x * 1e10 + 0.5) / 1e10``: the score rounded to 10 decimals."""
+    return F.floor(_col(c) * F.lit(RAW_SCALE) + F.lit(0.5)).cast("double") / F.lit(RAW_SCALE)
+
+
 def sigmoid(c: Column | str) -> Column:
     """1 / (1 + exp(-x)): the score the workflow reports as ``pred_prob``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(c)))

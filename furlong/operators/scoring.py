@@ -14,6 +14,9 @@ Two equivalent scorers:
 * ``vectorized``: a pandas UDF walks all trees level by level with NumPy over
   each Arrow batch; the flattened model travels as a broadcast variable.
 
+Both add leaf values tree by tree and snap the sum to 10 decimals
+(:func:`furlong.functions.snap_raw`), so they agree bit for bit.
+
 Both are narrow (no shuffle), so scoring a table is one map stage.
 """
 
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furlong.functions import sigmoid
+from furlong.functions import RAW_SCALE, sigmoid, snap_raw
 from furlong.operators.entries import eligible_rows
 from furlong.session import ship_library
 
@@ -288,6 +291,23 @@ def leaf_values(flat: FlatModel, X: np.ndarray) -> np.ndarray:
     return flat.value[cur]
 
 
+def tree_order_sum(values: np.ndarray) -> np.ndarray:
+    """Row sums added tree by tree, left to right.
+
+    NumPy's pairwise summation would round differently from the JVM
+    expression path; a running sum keeps both scorers bit-identical, so
+    tied scores stay tied.
+    """
+    if values.shape[1] == 0:
+        return np.zeros(values.shape[0])
+    return snap_array(np.cumsum(values, axis=1)[:, -1])
+
+
+def snap_array(x: np.ndarray) -> np.ndarray:
+    """NumPy twin of :func:`furlong.functions.snap_raw`."""
+    return np.floor(x * RAW_SCALE + 0.5) / RAW_SCALE
+
+
 def _feature_struct(flat: FlatModel, df: DataFrame) -> Column:
     present = [f for f in flat.feature_names if f in df.columns]
     return F.struct(*[F.col(f) for f in present])
@@ -302,7 +322,7 @@ def raw_score_udf_column(model: TreeModel, df: DataFrame) -> Column:
     @F.pandas_udf(T.DoubleType())
     def _raw(features: pd.DataFrame) -> pd.Series:
         fm = flat.value
-        return pd.Series(leaf_values(fm, encode_matrix(fm, features)).sum(axis=1))
+        return pd.Series(tree_order_sum(leaf_values(fm, encode_matrix(fm, features))))
 
     return _raw(_feature_struct(flat.value, df))
 
@@ -316,7 +336,7 @@ def cumulative_scores_column(model: TreeModel, df: DataFrame) -> Column:
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _cum(features: pd.DataFrame) -> pd.Series:
         fm = flat.value
-        sums = np.cumsum(leaf_values(fm, encode_matrix(fm, features)), axis=1)
+        sums = snap_array(np.cumsum(leaf_values(fm, encode_matrix(fm, features)), axis=1))
         return pd.Series(list(sums))
 
     return _cum(_feature_struct(flat.value, df))
@@ -333,7 +353,7 @@ def raw_score(df: DataFrame, model: TreeModel, method: str = "auto", name: str =
     if method == "auto":
         method = "expression" if len(model.nodes) <= EXPRESSION_NODE_LIMIT else "vectorized"
     if method == "expression":
-        return df.withColumn(name, raw_score_expr(model))
+        return df.withColumn(name, snap_raw(raw_score_expr(model)))
     if method == "vectorized":
         return df.withColumn(name, raw_score_udf_column(model, df))
     raise ValueError(f"unknown scoring method {method!r}")
