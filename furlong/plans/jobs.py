@@ -21,7 +21,10 @@ from furlong.operators import metrics as met
 from furlong.operators import models as mdl
 from furlong.operators import scoring as sc
 from furlong.operators import splits as spl
+from furlong.operators import study as st
+from furlong.sources import package as pkg
 from furlong.schema import ENTRY_COLUMNS, PREDICTION_COLUMNS
+from furlong.session import scratch_path
 
 TRAIN_RATIO = 0.7
 EVAL_MODEL_ID = 1
@@ -280,3 +283,45 @@ def card_top3_picks(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_race_id", F.col("pick").cast("int"), "entry_id", "horse_id", "pred_prob"
     )
 
+
+
+def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pkg.model_features(read_table(spark, data_dir, "model_meta"), read_table(spark, data_dir, "model_nodes"))
+
+
+# -------------------------------------------------------------- study logs
+
+
+def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.early_stopping(read_table(spark, data_dir, "trial_curves"), 200)
+
+
+def trial_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.trial_pruning(read_table(spark, data_dir, "study_trials"), read_table(spark, data_dir, "trial_curves"))
+
+
+def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.trial_history(read_table(spark, data_dir, "study_trials"))
+
+
+def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.best_trial_params(read_table(spark, data_dir, "study_trials"))
+
+
+def param_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.param_importance(read_table(spark, data_dir, "study_trials"))
+
+
+def study_resume_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.study_resume_state(read_table(spark, data_dir, "study_trials"), 100)
+
+
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the race cards with model 2's package and write them to a table.
+
+    The scored table is written under the session's checkpoint root and read
+    back, the way a scheduled scoring run hands its output to consumers.
+    """
+    out = scratch_path(spark, "scored_cards")
+    batch_scored_cards(spark, data_dir).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -47,6 +47,13 @@ CASES = {
     "model_compare": q.MODEL_COMPARE_SQL,
     "card_top3_picks": q.CARD_TOP3_PICKS_SQL,
     "batch_scored_cards": q.BATCH_PREDICT_SQL,
+    "model_load": q.MODEL_LOAD_SQL,
+    "early_stopping": q.EARLY_STOPPING_SQL,
+    "trial_pruning": q.TRIAL_PRUNING_SQL,
+    "trial_history": q.TRIAL_HISTORY_SQL,
+    "best_trial": q.BEST_TRIAL_SQL,
+    "param_importance": q.PARAM_IMPORTANCE_SQL,
+    "study_resume_state": q.STUDY_RESUME_STATE_SQL,
 }
 
 
