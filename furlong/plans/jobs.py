@@ -22,7 +22,9 @@ from furlong.operators import models as mdl
 from furlong.operators import scoring as sc
 from furlong.operators import splits as spl
 from furlong.operators import study as st
+from furlong.sources import entry_files as ef
 from furlong.sources import package as pkg
+from furlong.sources import reports as rep
 from furlong.schema import ENTRY_COLUMNS, PREDICTION_COLUMNS
 from furlong.session import scratch_path
 
@@ -325,3 +327,59 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "scored_cards")
     batch_scored_cards(spark, data_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------- files and reports
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every delivered file into typed rows; malformed lines go to quarantine."""
+    out = scratch_path(spark, "ingest")
+    entries_path, _ = ef.ingest_entry_files(read_table(spark, data_dir, "entry_files"), out)
+    return spark.read.parquet(entries_path).select(*ef.TYPED_COLUMNS)
+
+
+def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines whose field count differs from their file's header."""
+    _, rejects = ef.parse_entry_files(read_table(spark, data_dir, "entry_files"))
+    return rejects
+
+
+def predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the holdout predictions report and return the file read back."""
+    path = rep.write_predictions_csv(holdout_predictions(spark, data_dir), scratch_path(spark, "predictions_csv"))
+    schema = "race_id bigint, prev_rank int, prev_margin double, true_label int, pred_prob double, pred_label int"
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gain-importance and calibration reports; one row per written report."""
+    root = scratch_path(spark, "reports")
+    m = model(spark, data_dir, EVAL_MODEL_ID)
+    imp = mdl.feature_importance(model_nodes(spark, data_dir, EVAL_MODEL_ID), m.feature_names, "gain", 30)
+    rep.write_bom_csv(imp.orderBy("position").select("feature", "importance"), f"{root}/feature_importance", True)
+    cal = rep.calibration_report(met.calibration_bins(holdout_predictions(spark, data_dir), 10))
+    rep.write_bom_csv(cal, f"{root}/calibration", True)
+    counts = []
+    for name in ("feature_importance", "calibration"):
+        n = spark.read.option("header", True).csv(f"{root}/{name}").count()
+        counts.append((name, n))
+    return spark.createDataFrame(counts, "report string, n_rows long")
+
+
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save model 1 as a package and return its metadata read back."""
+    path = scratch_path(spark, "model_package")
+    meta = read_table(spark, data_dir, "model_meta").filter(F.col("model_id") == EVAL_MODEL_ID).first()
+    pkg.save_model_package(
+        model_nodes(spark, data_dir, EVAL_MODEL_ID),
+        path,
+        list(meta["feature_names"]),
+        list(meta["cat_cols"] or []),
+        [(p["name"], p["value"]) for p in (meta["best_params"] or [])],
+        meta["prob_threshold"] if meta["prob_threshold"] is not None else 0.5,
+        EVAL_MODEL_ID,
+    )
+    return pkg.read_package_metadata(spark, path).select(
+        "model_id", "feature_names", "cat_cols", "num_cols", "prob_threshold", "num_features", "num_trees", "saved_at"
+    )

@@ -40,16 +40,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming progress or write intermediate
     tables put them here, because a cluster names this folder on storage that
-    every executor can reach.
+    every executor can reach. When it is unset, a folder inside the session's
+    warehouse is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
-            "and job output before running this job"
-        )
+        # The warehouse is the session's shared table location; use a folder
+        # inside it and record the choice so later jobs reuse it.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/furlong-checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
