@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.operators import entries as ent
+from furlong.operators import explain as ex
 from furlong.operators import features as feat
 from furlong.operators import folds as fld
 from furlong.operators import labels as lab
@@ -383,3 +384,48 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return pkg.read_package_metadata(spark, path).select(
         "model_id", "feature_names", "cat_cols", "num_cols", "prob_threshold", "num_features", "num_trees", "saved_at"
     )
+
+
+# -------------------------------------------------------------- explanation
+
+
+def _shap_inputs(spark: SparkSession, data_dir: str):
+    """Eligible training rows with the category code, and the evaluation model."""
+    split = split_frame(spark, data_dir)
+    train = spl.split_part(split, "train")
+    dictionary = feat.fit_category_dictionary(train, "sex")
+    rows = feat.encode_category(train, dictionary, "sex", "sex_code")
+    return rows, model(spark, data_dir, EVAL_MODEL_ID)
+
+
+def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, m = _shap_inputs(spark, data_dir)
+    return ex.tree_shap(rows, m)
+
+
+def shap_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, m = _shap_inputs(spark, data_dir)
+    values = {f: f for f in m.feature_names}
+    values["sex"] = "sex_code"
+    return ex.shap_with_features(ex.tree_shap(rows, m, value_columns=values))
+
+
+def global_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, m = _shap_inputs(spark, data_dir)
+    return ex.global_shap(ex.tree_shap(rows, m), 20)
+
+
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, m = _shap_inputs(spark, data_dir)
+    return ex.shap_dependence(rows, m, "body_weight", "weight_change", 5000).select(
+        "entry_id", "feature_value", "shap", "color_value"
+    )
+
+
+def top_feature_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, m = _shap_inputs(spark, data_dir)
+    imp = mdl.feature_importance(model_nodes(spark, data_dir, EVAL_MODEL_ID), m.feature_names, "gain", 3)
+    top = [r.feature for r in imp.orderBy("position").collect()]
+    values = {f: f for f in m.feature_names}
+    values["sex"] = "sex_code"
+    return ex.top_feature_dependence(rows, m, top, 5000, value_columns=values)
