@@ -28,6 +28,7 @@ from furlong.sources import package as pkg
 from furlong.sources import reports as rep
 from furlong.schema import ENTRY_COLUMNS, PREDICTION_COLUMNS
 from furlong.session import scratch_path
+from furlong.streaming import jobs as sj
 
 TRAIN_RATIO = 0.7
 EVAL_MODEL_ID = 1
@@ -429,3 +430,26 @@ def top_feature_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     values = {f: f for f in m.feature_names}
     values["sex"] = "sex_code"
     return ex.top_feature_dependence(rows, m, top, 5000, value_columns=values)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the race-card table as a stream into a Parquet table and read the table back."""
+    root = scratch_path(spark, "stream_cards")
+    base = data_dir.rstrip("/")
+    cards = sj.read_parquet_stream(spark, f"{base}/upcoming_entries*.parquet", sj.CARD_SCHEMA, base)
+    query = sj.start_card_scoring(cards, model(spark, data_dir, CARD_MODEL_ID), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_entry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivery-file table as a stream into typed and quarantine tables."""
+    root = scratch_path(spark, "stream_ingest")
+    base = data_dir.rstrip("/")
+    files = sj.read_parquet_stream(spark, f"{base}/entry_files*.parquet", sj.ENTRY_FILE_SCHEMA, base)
+    query = sj.start_entry_ingest(files, f"{root}/entries", f"{root}/rejects", f"{root}/checkpoint")
+    query.awaitTermination()
+    return sj.read_ingested(spark, f"{root}/entries").select(*ef.TYPED_COLUMNS)
