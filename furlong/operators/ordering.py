@@ -11,7 +11,9 @@ position in a global order, so they share one *ordered prefix sum*:
 3. turn the totals into running offsets with a window over that small table,
 4. add a window within each bucket, which holds a bounded number of rows.
 
-When the input fits in one bucket the quantile passes are skipped.
+Buckets are sized by the largest group: when every group fits in one
+bucket, a window partitioned by the group alone is enough and the quantile
+passes are skipped.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,8 +61,14 @@ def prefix_sums(
     """
     group_cols = list(group_cols)
     primary = keys[0]
-    n = df.count()
-    n_buckets = max(1, math.ceil(n / bucket_rows))
+    # The input is read by the sizing pass, the quantile pass and the final
+    # window, so it is computed once and kept.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if group_cols:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    else:
+        largest = df.count()
+    n_buckets = max(1, math.ceil(largest / bucket_rows))
 
     work = df
     for name, expr in weights.items():

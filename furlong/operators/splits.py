@@ -26,17 +26,23 @@ def chronological_split(
     over all rows, winners included. Adds ``position`` (1-based) and ``split``.
     The global order is found with bucketed prefix sums, so no task sees more
     than a bucket of rows even when one date holds a large share of them.
+    Positions are computed on the (key, date) projection only and joined back
+    on the key, so the full rows keep their partitioning.
     """
-    keyed = df.withColumn(
-        "_date_key",
-        F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), F.lit(_MISSING_DATE_KEY)),
+    keyed = df.select(
+        key,
+        F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), F.lit(_MISSING_DATE_KEY)).alias(
+            "_date_key"
+        ),
     )
     n = df.count()
     cut = int(float(n) * float(train_ratio))
-    placed = positions(keyed, ["_date_key", key], bucket_rows=bucket_rows)
-    return placed.withColumn(
-        "split", F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_date_key")
+    placed = positions(keyed, ["_date_key", key], bucket_rows=bucket_rows).select(
+        key,
+        "position",
+        F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")).alias("split"),
+    )
+    return df.join(placed, key, "inner")
 
 
 def split_counts(split_df: DataFrame) -> DataFrame:
