@@ -1,0 +1,76 @@
+"""The bucketed (large-input) path of the ordered prefix sums, forced with tiny buckets."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from furlong.operators import metrics as met
+from furlong.operators import ordering as od
+from furlong.operators import splits as spl
+from furlong.plans import jobs
+from tests.conftest import assert_rows_equal
+
+
+def test_positions_with_hot_value_match_exact(spark):
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 50, 3000).astype(float)
+    keys[:1200] = 7.0  # one value holding 40% of the rows
+    rows = [(i, float(k)) for i, k in enumerate(rng.permutation(keys))]
+    df = spark.createDataFrame(rows, "id long, k double")
+    got = {r.id: r.position for r in od.positions(df, ["k", "id"], bucket_rows=200).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
+
+
+def test_grouped_prefix_sums_with_null_group(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (None if i % 7 == 0 else int(i % 3)), float(rng.integers(0, 1000)), int(rng.integers(0, 5)))
+            for i in range(2500)]
+    df = spark.createDataFrame(rows, "id long, g int, k double, w long")
+    out = od.prefix_sums(df, ["k", "id"], {"w": F.col("w")}, ["g"], bucket_rows=150).collect()
+    expected = {}
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault(r[1], []).append(r)
+    for members in by_group.values():
+        acc = 0
+        for r in sorted(members, key=lambda r: (r[2], r[0])):
+            expected[r[0]] = acc
+            acc += r[3]
+    assert {r.id: r.w_before for r in out} == expected
+
+
+def test_split_auc_and_quantiles_on_bucketed_path(spark, sf_dir):
+    cur = jobs.current(spark, sf_dir).persist()
+    small = spl.chronological_split(cur, bucket_rows=997).select("entry_id", "position", "split")
+    big = spl.chronological_split(cur).select("entry_id", "position", "split")
+    assert_rows_equal(small.collect(), big.collect())
+
+    preds = jobs.holdout_predictions(spark, sf_dir)
+    exact = met.auc_table(preds).first()
+    bucketed = met.auc_table(preds, bucket_rows=300).first()
+    assert bucketed.auc == pytest.approx(exact.auc, abs=1e-12)
+    assert_rows_equal(
+        met.roc_curve(preds, bucket_rows=250).collect(), met.roc_curve(preds).collect()
+    )
+    assert_rows_equal(
+        met.score_box_stats(preds, bucket_rows=211).collect(), met.score_box_stats(preds).collect()
+    )
+
+
+def test_approximate_metrics_stay_close(spark, sf_dir):
+    preds = jobs.holdout_predictions(spark, sf_dir)
+    exact = met.roc_auc(preds).first()
+    approx = met.approx_roc_auc(preds).first()
+    assert (approx.n_pos, approx.n_neg) == (exact.n_pos, exact.n_neg)
+    assert abs(approx.auc - exact.auc) <= 0.005
+    values = {}
+    for r in preds.select("true_label", "pred_prob").collect():
+        values.setdefault(r.true_label, []).append(r.pred_prob)
+    for r in met.approx_score_quantiles(preds).collect():
+        v = sorted(values[r.true_label])
+        n = len(v)
+        ranks = [i + 1 for i, x in enumerate(v) if x == r.value]
+        assert ranks and any((r.p - 0.001) * n <= k <= (r.p + 0.001) * n + 1 for k in ranks)
