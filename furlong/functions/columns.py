@@ -42,19 +42,24 @@ def sigmoid(c: Column | str) -> Column:
 def soft_label_expr(
     gap: Column | str,
     rank: Column | str,
-    alpha: float = 3.0,
-    gamma: float = 0.3,
+    alpha: float | Column = 3.0,
+    gamma: float | Column = 0.3,
     eps: float = 1e-6,
 ) -> Column:
     """Soft label from the gap to the best eligible margin and the finishing rank.
 
     ``clip(exp(-alpha * max(gap, 0)) * exp(-gamma * (rank - 2)), eps, 1 - eps)``,
-    NULL when the gap is NULL. ``greatest``/``least`` skip NULLs, so the guard
-    keeps a missing gap from earning the best label.
+    computed as ``exp(-e)`` with the exponent ``e = alpha * max(gap, 0) +
+    gamma * (rank - 2)`` snapped to 10 decimals: margins are decimals, and
+    gaps such as 0.5 - 0.4 and 0.2 - 0.1 differ only in the last bit, which
+    the exponential would otherwise turn into an arbitrary order of equal
+    labels. NULL when the gap is NULL (``greatest``/``least`` skip NULLs, so
+    the guard keeps a missing gap from earning the best label).
     """
     gap, rank = _col(gap), _col(rank)
-    raw = F.exp(F.lit(-float(alpha)) * F.greatest(gap, F.lit(0.0))) * F.exp(
-        F.lit(-float(gamma)) * (rank.cast("double") - F.lit(2.0))
-    )
+    a = alpha if isinstance(alpha, Column) else F.lit(float(alpha))
+    g = gamma if isinstance(gamma, Column) else F.lit(float(gamma))
+    exponent = a * F.greatest(gap, F.lit(0.0)) + g * (rank.cast("double") - F.lit(2.0))
+    raw = F.exp(-snap_raw(exponent))
     clipped = F.least(F.greatest(raw, F.lit(float(eps))), F.lit(1.0 - float(eps)))
     return F.when(gap.isNotNull() & rank.isNotNull(), clipped)

@@ -128,18 +128,37 @@ def _goes_left(row, cat_cols: list[str]) -> Column:
     return F.when(x.isNull() | F.isnan(x), F.lit(missing_left)).otherwise(x <= F.lit(float(row["threshold"])))
 
 
+def _node_id(value) -> int | None:
+    """A child pointer as an int, or None when it is missing."""
+    if value is None or (isinstance(value, float) and np.isnan(value)):
+        return None
+    return int(value)
+
+
+def _leaf_value(row) -> float:
+    """A leaf's value; a leaf without a value contributes 0."""
+    v = row["value"]
+    return 0.0 if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
+
+
 def tree_expressions(model: TreeModel) -> list[Column]:
-    """One nested ``CASE WHEN`` per tree, in tree order."""
+    """One nested ``CASE WHEN`` per tree, in tree order.
+
+    A path that reaches a missing child, or a leaf without a value, adds 0
+    for that tree; the vectorized scorer and tree SHAP follow the same rule.
+    """
     exprs = []
     for _, tree in model.nodes.groupby("tree_id", sort=True):
         by_id = {int(r["node_id"]): r for r in tree.to_dict("records")}
 
-        def build(node_id: int) -> Column:
-            r = by_id[node_id]
+        def build(node_id: int | None) -> Column:
+            r = by_id.get(node_id) if node_id is not None else None
+            if r is None:
+                return F.lit(0.0)
             if _is_leaf(r):
-                return F.lit(float(r["value"]))
-            return F.when(_goes_left(r, model.cat_cols), build(int(r["left_id"]))).otherwise(
-                build(int(r["right_id"]))
+                return F.lit(_leaf_value(r))
+            return F.when(_goes_left(r, model.cat_cols), build(_node_id(r["left_id"]))).otherwise(
+                build(_node_id(r["right_id"]))
             )
 
         exprs.append(build(0))
@@ -190,7 +209,10 @@ def flatten_model(model: TreeModel) -> FlatModel:
         {str(c) for cats in nodes["left_categories"] if cats is not None for c in cats}
     )
     cpos = {c: i for i, c in enumerate(categories)}
-    n = len(nodes)
+    # One extra node at the end: a zero-valued leaf that stands in for any
+    # missing child, so a broken path adds 0 as in the expression scorer.
+    n = len(nodes) + 1
+    zero = n - 1
     feat = np.full(n, -1, dtype=np.int64)
     thr = np.zeros(n)
     is_cat = np.zeros(n, dtype=bool)
@@ -201,15 +223,20 @@ def flatten_model(model: TreeModel) -> FlatModel:
     cover = np.zeros(n)
     catmask = np.zeros((n, max(1, len(categories))), dtype=bool)
     cat_features = set(model.cat_cols)
+
+    def child(tree_id, pointer) -> int:
+        c = _node_id(pointer)
+        return zero if c is None else index.get((int(tree_id), c), zero)
+
     for i, r in enumerate(nodes.to_dict("records")):
         cover[i] = float(r["cover"]) if r["cover"] is not None else 0.0
         if _is_leaf(r):
-            value[i] = float(r["value"])
+            value[i] = _leaf_value(r)
             continue
         feat[i] = fpos[r["feature"]]
         missing_left[i] = bool(r["missing_left"]) if r["missing_left"] is not None else False
-        left[i] = index[(int(r["tree_id"]), int(r["left_id"]))]
-        right[i] = index[(int(r["tree_id"]), int(r["right_id"]))]
+        left[i] = child(r["tree_id"], r["left_id"])
+        right[i] = child(r["tree_id"], r["right_id"])
         cats = r["left_categories"]
         if r["feature"] in cat_features or cats is not None:
             is_cat[i] = True

@@ -32,7 +32,8 @@ train_eligible AS (SELECT * FROM split_rows WHERE split = 'train' AND prev_rank
 test_eligible AS (SELECT * FROM split_rows WHERE split = 'test' AND prev_rank > 1)"""
 )
 
-# Soft labels of the eligible training rows (alpha 3, gamma 0.3, eps 1e-6).
+# Soft labels of the eligible training rows (alpha 3, gamma 0.3, eps 1e-6); the
+# exponent is snapped to 10 decimals before exp, as the Spark expression does.
 _TRAIN_LABELS = (
     _SPLIT
     + """,
@@ -48,7 +49,7 @@ train_labelled AS (
   FROM train_eligible t LEFT JOIN train_best b ON t.race_id = b.race_id
 ),
 training_rows AS (
-  SELECT *, LEAST(GREATEST(EXP(-3.0 * GREATEST(gap, 0.0)) * EXP(-0.3 * (prev_rank - 2)), 1e-6), 1 - 1e-6) AS y_soft
+  SELECT *, LEAST(GREATEST(EXP(-(FLOOR((3.0 * GREATEST(gap, 0.0) + 0.3 * (prev_rank - 2)) * 1e10 + 0.5) / 1e10)), 1e-6), 1 - 1e-6) AS y_soft
   FROM train_labelled WHERE gap IS NOT NULL
 )"""
 )
@@ -59,6 +60,7 @@ def _scored(rows: str, model_id: int, name: str) -> str:
 
     Leaf values are added in tree order, one after another, and the sum is
     snapped to 10 decimals, so equal scores stay equal whatever engine sums them.
+    A walk that reaches a missing child or a leaf without a value adds 0.
     """
     value = (
         "CASE n.feature WHEN 'body_weight' THEN r.body_weight WHEN 'weight_change' THEN r.weight_change "
@@ -85,10 +87,14 @@ def _scored(rows: str, model_id: int, name: str) -> str:
   JOIN {rows} r ON r.entry_id = w.entry_id
   WHERE n.feature IS NOT NULL
 ),
-{name} AS (
-  SELECT w.entry_id, FLOOR(list_reduce(list(n.value ORDER BY w.tree_id), lambda a, b: a + b) * 1e10 + 0.5) / 1e10 AS raw
+{name}_sums AS (
+  SELECT w.entry_id, list_reduce(list(COALESCE(n.value, 0.0) ORDER BY w.tree_id), lambda a, b: a + b) AS total
   FROM {name}_walk w JOIN {name}_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE n.feature IS NULL GROUP BY w.entry_id
+),
+{name} AS (
+  SELECT r.entry_id, FLOOR(COALESCE(s.total, 0.0) * 1e10 + 0.5) / 1e10 AS raw
+  FROM {rows} r LEFT JOIN {name}_sums s ON s.entry_id = r.entry_id
 )"""
 
 
@@ -183,7 +189,7 @@ GAP_TO_BEST_SQL = f"WITH {_GAP} SELECT entry_id, race_id, prev_margin, best_marg
 
 SOFT_LABEL_SQL = f"""WITH {_GAP}
 SELECT entry_id, race_id, prev_rank, prev_margin, gap,
-       CASE WHEN gap IS NOT NULL THEN LEAST(GREATEST(EXP(-3.0 * GREATEST(gap, 0.0)) * EXP(-0.3 * (prev_rank - 2)), 1e-6), 1 - 1e-6) END AS y_soft
+       CASE WHEN gap IS NOT NULL THEN LEAST(GREATEST(EXP(-(FLOOR((3.0 * GREATEST(gap, 0.0) + 0.3 * (prev_rank - 2)) * 1e10 + 0.5) / 1e10)), 1e-6), 1 - 1e-6) END AS y_soft
 FROM gapped"""
 
 TRAINING_FRAME_SQL = f"""WITH {_TRAIN_LABELS}
@@ -705,3 +711,79 @@ share AS (
 SELECT study_id, param,
        CASE WHEN SUM(share) OVER (PARTITION BY study_id) > 0 THEN share / SUM(share) OVER (PARTITION BY study_id) ELSE 0 END AS importance
 FROM share"""
+
+LABEL_PARAM_GRID_SQL = f"""WITH {_SPLIT},
+gapped AS (
+  SELECT t.entry_id, t.prev_rank, t.next_top3,
+         t.prev_margin - b.best_margin AS gap
+  FROM train_eligible t JOIN (
+    SELECT race_id, MIN(prev_margin) AS best_margin FROM train_eligible
+    WHERE race_id IS NOT NULL AND prev_margin IS NOT NULL AND NOT isnan(prev_margin) GROUP BY race_id
+  ) b ON t.race_id = b.race_id
+  WHERE t.prev_margin IS NOT NULL AND NOT isnan(t.prev_margin)
+),
+grid AS (
+  SELECT a.alpha, g.gamma FROM (VALUES (1.0::DOUBLE), (3.0::DOUBLE), (10.0::DOUBLE)) a(alpha),
+                               (VALUES (0.0::DOUBLE), (0.3::DOUBLE), (1.0::DOUBLE)) g(gamma)
+),
+labelled AS (
+  SELECT grid.alpha, grid.gamma, x.next_top3,
+         LEAST(GREATEST(EXP(-(FLOOR((grid.alpha * GREATEST(x.gap, 0.0) + grid.gamma * (x.prev_rank - 2)) * 1e10 + 0.5) / 1e10)), 1e-6), 1 - 1e-6) AS y_soft
+  FROM gapped x, grid
+),
+per_score AS (
+  SELECT alpha, gamma, y_soft, COUNT(*) FILTER (WHERE next_top3 = 1) AS pos, COUNT(*) FILTER (WHERE next_top3 = 0) AS neg
+  FROM labelled GROUP BY ALL
+),
+cum AS (
+  SELECT *, COALESCE(SUM(neg) OVER (PARTITION BY alpha, gamma ORDER BY y_soft
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM per_score
+),
+aucs AS (
+  SELECT alpha, gamma,
+         CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0 THEN SUM(pos * (nb + neg / 2.0)) / (CAST(SUM(pos) AS DOUBLE) * SUM(neg)) END AS auc
+  FROM cum GROUP BY alpha, gamma
+)
+SELECT l.alpha, l.gamma, COUNT(*) AS n, AVG(l.y_soft) AS mean_label,
+       AVG(l.y_soft) FILTER (WHERE l.next_top3 = 1) AS mean_label_pos, a.auc
+FROM labelled l JOIN aucs a ON a.alpha = l.alpha AND a.gamma = l.gamma
+GROUP BY l.alpha, l.gamma, a.auc"""
+
+
+def _cumulative_walk(rows: str, model_id: int, name: str) -> str:
+    """Per row and tree, the reached leaf value (same walk as :func:`_scored`)."""
+    base = _scored(rows, model_id, name)
+    return base.rsplit(",\n" + name + "_sums AS (", 1)[0] + f""",
+{name}_leaves AS (
+  SELECT w.entry_id, w.tree_id, n.value
+  FROM {name}_walk w JOIN {name}_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+)"""
+
+
+AUC_BY_ITERATION_SQL = (
+    "WITH RECURSIVE "
+    + _SPLIT
+    + _cumulative_walk("test_eligible", 2, "card_model")
+    + """,
+running AS (
+  SELECT l.entry_id, CAST(l.tree_id + 1 AS INTEGER) AS iteration,
+         SUM(l.value) OVER (PARTITION BY l.entry_id ORDER BY l.tree_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raw
+  FROM card_model_leaves l
+),
+scored AS (
+  SELECT r.iteration, t.next_top3 AS y, 1.0 / (1.0 + EXP(-(FLOOR(r.raw * 1e10 + 0.5) / 1e10))) AS s
+  FROM running r JOIN test_eligible t ON t.entry_id = r.entry_id
+),
+per_score AS (
+  SELECT iteration, s, COUNT(*) FILTER (WHERE y = 1) AS pos, COUNT(*) FILTER (WHERE y = 0) AS neg FROM scored GROUP BY ALL
+),
+cum AS (
+  SELECT *, COALESCE(SUM(neg) OVER (PARTITION BY iteration ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM per_score
+)
+SELECT iteration,
+       CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0 THEN SUM(pos * (nb + neg / 2.0)) / (CAST(SUM(pos) AS DOUBLE) * SUM(neg)) END AS auc
+FROM cum GROUP BY iteration"""
+)

@@ -54,6 +54,8 @@ CASES = {
     "best_trial": q.BEST_TRIAL_SQL,
     "param_importance": q.PARAM_IMPORTANCE_SQL,
     "study_resume_state": q.STUDY_RESUME_STATE_SQL,
+    "label_param_grid": q.LABEL_PARAM_GRID_SQL,
+    "auc_by_iteration": q.AUC_BY_ITERATION_SQL,
 }
 
 
@@ -65,3 +67,16 @@ def test_job_matches_sql(spark, duck, sf_dir, name):
     cols = [d[0] for d in duck.description]
     assert df.columns == cols, (df.columns, cols)
     assert_rows_equal(actual, expected)
+
+
+ODD_CASES = sorted(set(CASES) - {"auc_by_iteration", "model_compare"})
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    from tests.conftest import duck_for
+
+    con = duck_for(odd_dir)
+    df = getattr(jobs, name)(spark, odd_dir)
+    expected = con.execute(CASES[name]).fetchall()
+    assert_rows_equal(df.collect(), expected)
