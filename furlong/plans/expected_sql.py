@@ -221,6 +221,24 @@ SELECT b.bin, l.e AS bin_left, r.e AS bin_right, COUNT(*) AS count,
 FROM binned b JOIN edges l ON l.i = b.bin - 1 JOIN edges r ON r.i = b.bin
 GROUP BY b.bin, l.e, r.e"""
 
+# Soft-label bins of label_slice, counted per month of the previous race.
+LABEL_DRIFT_SQL = f"""WITH {_TRAIN_LABELS},
+rng AS (SELECT MIN(y_soft) AS lo, MAX(y_soft) AS hi FROM training_rows),
+edges AS (
+  SELECT i, CASE WHEN i = 0 THEN lo - (hi - lo) * 0.001 WHEN i = 10 THEN hi ELSE lo + i * ((hi - lo) / 10) END AS e
+  FROM rng, range(0, 11) r(i)
+),
+binned AS (
+  SELECT CAST(date_trunc('month', t.prev_date) AS DATE) AS month, t.y_soft, t.next_top3,
+         (SELECT MIN(i) FROM edges WHERE i >= 1 AND t.y_soft <= e) AS bin
+  FROM training_rows t
+)
+SELECT b.month, b.bin, l.e AS bin_left, r.e AS bin_right, COUNT(*) AS count,
+       COUNT(*) FILTER (WHERE b.next_top3 = 1) AS positives,
+       COUNT(*) FILTER (WHERE b.next_top3 = 1) / COUNT(*) AS positive_rate
+FROM binned b JOIN edges l ON l.i = b.bin - 1 JOIN edges r ON r.i = b.bin
+GROUP BY b.month, b.bin, l.e, r.e"""
+
 FEATURE_PROJECTION_SQL = f"""WITH {_CURRENT}
 SELECT entry_id,
        CASE WHEN isnan(body_weight) THEN NULL ELSE body_weight END AS body_weight,

@@ -136,6 +136,11 @@ def label_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.label_slice(lab.training_frame(train_rows(spark, data_dir)).persist())
 
 
+def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the soft label separate next-race outcomes in every month alike?"""
+    return lab.label_drift(lab.training_frame(train_rows(spark, data_dir), keep=["prev_date"]).persist())
+
+
 def label_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.label_param_grid(train_rows(spark, data_dir))
 

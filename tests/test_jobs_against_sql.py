@@ -55,6 +55,7 @@ CASES = {
     "param_importance": q.PARAM_IMPORTANCE_SQL,
     "study_resume_state": q.STUDY_RESUME_STATE_SQL,
     "label_param_grid": q.LABEL_PARAM_GRID_SQL,
+    "label_drift": q.LABEL_DRIFT_SQL,
     "auc_by_iteration": q.AUC_BY_ITERATION_SQL,
 }
 
