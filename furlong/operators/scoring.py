@@ -425,6 +425,27 @@ def batch_predict(
     return prob_and_label(scored, model.prob_threshold).drop("raw")
 
 
+def card_exposure(
+    scored: DataFrame, group_col: str = "card_race_id", score: str = "pred_prob", label: str = "pred_label"
+) -> DataFrame:
+    """Per race card: scored runners, picks at or above the saved threshold and
+    the spread of scores.
+
+    A card where every runner is a pick, or none is, or whose scores hardly
+    differ, is one where the model says little. One grouped aggregate with a
+    map-side partial, so a card holding many runners costs no more than its
+    share of the scan.
+    """
+    return scored.groupBy(group_col).agg(
+        F.count(F.lit(1)).cast("long").alias("n_runners"),
+        F.count_if(F.col(label) == 1).cast("long").alias("n_picks"),
+        F.min(score).alias("min_prob"),
+        F.max(score).alias("max_prob"),
+        F.avg(score).alias("mean_prob"),
+        F.stddev_samp(score).alias("std_prob"),
+    )
+
+
 def top_picks_per_group(
     scored: DataFrame,
     group_col: str = "card_race_id",

@@ -597,6 +597,21 @@ SELECT card_race_id, pick, entry_id, horse_id, pred_prob FROM (
 ) WHERE pick <= 3"""
 )
 
+CARD_EXPOSURE_SQL = (
+    "WITH RECURSIVE cards_eligible AS (SELECT * FROM upcoming_entries WHERE prev_rank > 1)"
+    + _CARDS
+    + """,
+scored AS (
+  SELECT c.card_race_id, 1.0 / (1.0 + EXP(-s.raw)) AS pred_prob
+  FROM cards_eligible c JOIN cards_raw s ON s.entry_id = c.entry_id
+)
+SELECT card_race_id, COUNT(*) AS n_runners,
+       COUNT(*) FILTER (WHERE pred_prob >= (SELECT prob_threshold FROM model_meta WHERE model_id = 2)) AS n_picks,
+       MIN(pred_prob) AS min_prob, MAX(pred_prob) AS max_prob, AVG(pred_prob) AS mean_prob,
+       STDDEV_SAMP(pred_prob) AS std_prob
+FROM scored GROUP BY card_race_id"""
+)
+
 MODEL_COMPARE_SQL = (
     "WITH RECURSIVE "
     + _SPLIT

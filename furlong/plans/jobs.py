@@ -294,6 +294,11 @@ def card_top3_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def card_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runners of each upcoming card the model picks, and how far apart it scores them."""
+    return sc.card_exposure(batch_scored_cards(spark, data_dir))
+
+
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return pkg.model_features(read_table(spark, data_dir, "model_meta"), read_table(spark, data_dir, "model_nodes"))
 

@@ -56,6 +56,7 @@ CASES = {
     "study_resume_state": q.STUDY_RESUME_STATE_SQL,
     "label_param_grid": q.LABEL_PARAM_GRID_SQL,
     "label_drift": q.LABEL_DRIFT_SQL,
+    "card_exposure": q.CARD_EXPOSURE_SQL,
     "auc_by_iteration": q.AUC_BY_ITERATION_SQL,
 }
 
