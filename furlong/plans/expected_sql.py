@@ -278,6 +278,21 @@ SELECT CAST(f.fold AS INTEGER) AS fold, COUNT(x.entry_id) AS n_rows, COUNT(DISTI
        COUNT(*) FILTER (WHERE x.next_top3 = 1) AS n_positive
 FROM range(0, 5) f(fold) LEFT JOIN folded x ON x.fold = f.fold GROUP BY f.fold"""
 
+FOLD_BALANCE_BY_MONTH_SQL = f"""WITH {_SPLIT},
+races AS (
+  SELECT race_id, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, race_id) - 1 AS r
+  FROM train_eligible WHERE race_id IS NOT NULL GROUP BY race_id
+),
+folded AS (SELECT t.*, r.r % 5 AS fold FROM train_eligible t JOIN races r ON r.race_id = t.race_id),
+counts AS (
+  SELECT fold, CAST(date_trunc('month', prev_date) AS DATE) AS month, COUNT(*) AS n_rows,
+         COUNT(*) FILTER (WHERE next_top3 = 1) AS n_positive
+  FROM folded GROUP BY ALL
+)
+SELECT CAST(fold AS INTEGER) AS fold, month, n_rows, n_positive, n_positive / n_rows AS positive_rate,
+       n_rows / SUM(n_rows) OVER (PARTITION BY month) AS month_share
+FROM counts"""
+
 RAW_SCORE_SQL = (
     "WITH RECURSIVE "
     + _CURRENT

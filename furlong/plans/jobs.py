@@ -153,6 +153,11 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fld.fold_summary(fld.group_kfold(train_rows(spark, data_dir), 5), 5)
 
 
+def fold_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the race-grouped folds spread every month evenly?"""
+    return fld.fold_balance(fld.group_kfold(train_rows(spark, data_dir), 5))
+
+
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir, EVAL_MODEL_ID)
     rows = ent.eligible_rows(current(spark, data_dir))

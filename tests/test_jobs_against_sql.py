@@ -57,6 +57,7 @@ CASES = {
     "label_param_grid": q.LABEL_PARAM_GRID_SQL,
     "label_drift": q.LABEL_DRIFT_SQL,
     "card_exposure": q.CARD_EXPOSURE_SQL,
+    "fold_balance_by_month": q.FOLD_BALANCE_BY_MONTH_SQL,
     "auc_by_iteration": q.AUC_BY_ITERATION_SQL,
 }
 
