@@ -123,7 +123,9 @@ def roc_curve(
     start = spark.createDataFrame([(None, -1, 0, 0)], "threshold double, idx long, tp long, fp long")
     allpts = start.unionByName(pts.select("threshold", F.col("idx").cast("long"), "tp", "fp"))
     numbered = positions(allpts, ["idx"], name="_pos", bucket_rows=bucket_rows)
-    return numbered.crossJoin(F.broadcast(totals.select("P", "N"))).select(
+    # The class totals are one row; it is attached by a keyed broadcast join.
+    one = F.broadcast(totals.select(F.lit(1).alias("_one"), "P", "N"))
+    return numbered.withColumn("_one", F.lit(1)).join(one, "_one").select(
         (F.col("_pos") - 1).cast("int").alias("point"),
         "threshold",
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
