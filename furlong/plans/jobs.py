@@ -48,10 +48,18 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return ent.current_entries(read_table(spark, data_dir, "entries"))
 
 
+# Entry columns the split, label, fold, scoring and explanation jobs read. The
+# delivered horse name and file name are left out before the dedupe shuffle:
+# copies sharing an id and load time are identical, so pruning them first
+# keeps the same winners while every row shuffles fewer bytes.
+MODELLING_COLUMNS = [c for c in ENTRY_COLUMNS if c not in ("horse_name", "source_file")]
+
+
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current entries with ``position`` and ``split``; persisted because every
     downstream job reads it more than once."""
-    cur = current(spark, data_dir).persist()
+    entries = read_table(spark, data_dir, "entries").select(*MODELLING_COLUMNS)
+    cur = ent.current_entries(entries).persist()
     return spl.chronological_split(cur, train_ratio=TRAIN_RATIO).persist()
 
 
