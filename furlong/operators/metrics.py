@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.operators.ordering import DEFAULT_BUCKET_ROWS, _primary_splits, positions, prefix_sums
+from furlong.operators.scoring import top_picks_per_group
 
 
 # ---------------------------------------------------------------- ROC and AUC
@@ -592,3 +593,34 @@ __all__ = [
     "approx_score_quantiles",
     "auc_by_period",
 ]
+
+
+def pick_hit_rates(
+    preds: DataFrame,
+    group_col: str = "race_id",
+    k: int = 3,
+    score: str = "pred_prob",
+    label: str = "true_label",
+) -> DataFrame:
+    """How often each race's ``k`` highest-scored runners finish in the top three.
+
+    One row per pick position 1..k: races that have such a pick, hits and hit
+    rate, beside ``base_rate``, the positive share of all rows with a race. A
+    model worth using on race cards hits above the base rate at every pick.
+    The picks come from the two-stage salted top-k, so a large race does not
+    land in one task; rows without a race are left out.
+    """
+    raced = preds.filter(F.col(group_col).isNotNull())
+    picks = top_picks_per_group(raced, group_col, k, score)
+    per_pick = picks.groupBy("pick").agg(
+        F.count(F.lit(1)).alias("n_races"),
+        F.count_if(F.col(label) == 1).alias("hits"),
+    )
+    base = raced.agg(F.avg(F.col(label).cast("double")).alias("base_rate")).withColumn("_one", F.lit(1))
+    return per_pick.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one").select(
+        F.col("pick").cast("int").alias("pick"),
+        F.col("n_races").cast("long"),
+        F.col("hits").cast("long"),
+        (F.col("hits") / F.col("n_races")).alias("hit_rate"),
+        "base_rate",
+    )

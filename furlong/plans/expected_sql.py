@@ -314,6 +314,21 @@ FROM eligible_raw"""
 
 PREDICTION_FRAME_SQL = "WITH RECURSIVE " + _PREDICTIONS + " SELECT * FROM predictions"
 
+RACE_PICK_HITS_SQL = (
+    "WITH RECURSIVE "
+    + _PREDICTIONS
+    + """,
+raced AS (SELECT * FROM predictions WHERE race_id IS NOT NULL),
+picks AS (
+  SELECT race_id, true_label, ROW_NUMBER() OVER (PARTITION BY race_id ORDER BY pred_prob DESC, entry_id) AS pick
+  FROM raced
+)
+SELECT CAST(pick AS INTEGER) AS pick, COUNT(*) AS n_races, COUNT(*) FILTER (WHERE true_label = 1) AS hits,
+       COUNT(*) FILTER (WHERE true_label = 1) / COUNT(*) AS hit_rate,
+       (SELECT AVG(CAST(true_label AS DOUBLE)) FROM raced) AS base_rate
+FROM picks WHERE pick <= 3 GROUP BY pick"""
+)
+
 _AUC_CORE = """,
 per_score AS (
   SELECT pred_prob, COUNT(*) FILTER (WHERE true_label = 1) AS pos, COUNT(*) FILTER (WHERE true_label = 0) AS neg

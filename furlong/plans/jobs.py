@@ -238,6 +238,11 @@ def top_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def race_pick_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the model's top three runners of each holdout race finish in the top three?"""
+    return met.pick_hit_rates(holdout_predictions(spark, data_dir))
+
+
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.error_counts(holdout_predictions(spark, data_dir))
 

@@ -58,6 +58,7 @@ CASES = {
     "label_drift": q.LABEL_DRIFT_SQL,
     "card_exposure": q.CARD_EXPOSURE_SQL,
     "fold_balance_by_month": q.FOLD_BALANCE_BY_MONTH_SQL,
+    "race_pick_hits": q.RACE_PICK_HITS_SQL,
     "auc_by_iteration": q.AUC_BY_ITERATION_SQL,
 }
 
