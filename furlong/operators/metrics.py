@@ -42,7 +42,21 @@ def auc_table(
     counting one half. NULL when a class is absent.
     """
     group_cols = list(group_cols)
-    counts = _score_counts(df, score, label, group_cols)
+    return auc_from_counts(_score_counts(df, score, label, group_cols), score, group_cols, bucket_rows)
+
+
+def auc_from_counts(
+    counts: DataFrame,
+    score: str = "pred_prob",
+    group_cols: list[str] | tuple[str, ...] = (),
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """:func:`auc_table` from per-score ``pos`` and ``neg`` counts.
+
+    A caller that needs other per-score totals as well aggregates the rows
+    once and hands the counts here, so the rows are scanned (and scored) once.
+    """
+    group_cols = list(group_cols)
     ranked = prefix_sums(counts, [score], {"neg": F.col("neg")}, group_cols, bucket_rows)
     totals = ranked.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_num"),
