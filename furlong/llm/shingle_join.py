@@ -30,23 +30,23 @@ COLUMNS = 8192  # shingles of the matrix held at a time
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def shingle_set(text: bytes | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the ``words``-word shingles of a UTF-8 text.
-
-    A-Z count as a-z, and words are separated by ASCII white space. A shorter text is one
-    shingle; a text without words has none.
-    """
+def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """64-bit hashes of the ``size``-word shingles of a text, in order; fewer words are one shingle."""
     from xxhash import xxh3_64_intdigest
 
-    split = (text or b"").translate(ASCII_LOWER).split()
-    if len(split) < words:
-        return np.array([xxh3_64_intdigest(b" ".join(split))] if split else [], np.uint64)
-    hashes = np.array([xxh3_64_intdigest(w) for w in split], np.uint64)
-    out = np.zeros(len(split) - words + 1, np.uint64)
-    for i in range(words):
+    if len(words) < size:
+        return np.array([xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
+    hashes = np.array([xxh3_64_intdigest(w) for w in words], np.uint64)
+    out = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
         out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(out)]
     out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(out ^ (out >> np.uint64(32)))
+    return out ^ (out >> np.uint64(32))
+
+
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct shingles of a UTF-8 text; A-Z count as a-z, ASCII white space separates words."""
+    return np.unique(shingle_hashes((text or b"").translate(ASCII_LOWER).split(), words))
 
 
 def band_count(percent: int) -> int:
@@ -127,7 +127,7 @@ def _compare(words: int, percent: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Each document with the smallest one that it reaches here, and its number of links."""
         rows = rows.sort_values("id", ignore_index=True)
-        sets = [shingle_set(t, words) for t in rows["text"]]
+        sets = [shingle_set(t.encode(), words) for t in rows["text"]]
         blocks = rows["block"].to_numpy()
         queries, members = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
         links = linked(sets, queries, members, percent)
