@@ -70,6 +70,8 @@ class PieceFinder:
         words = words_of(text)
         starts = None
         tried: dict[int, int] = {}
+        if not self.items:
+            return found
         for last, places in self.automaton.iter(f" {' '.join(words)} "):
             if starts is None:
                 starts = np.cumsum([1, *(len(w) + 1 for w in words)])

@@ -107,7 +107,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def shape(word: str) -> str:
     """Capitals as A, other letters as a, digits as 9, each run with its length up to 5."""
-    kinds = ["9" if c in "0123456789" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word.rstrip(",;:!?\"'")[:40]]
+    kinds = ["9" if c in "0123456789" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word.rstrip(".,;:!?\"'")[:40]]
     out, at = [], 0
     while at < len(kinds):
         end = at

@@ -119,7 +119,9 @@ class Restorer:
         return {self.plain(w) for w in set(text.split())} | self.spaced_words(text)
 
     def spaced_words(self, text: str) -> set[str]:
-        return {self.decode(run) for run in SPACED.findall(text) if any(map(str.isalpha, run))}
+        """Runs of single letters as words, with and without the first, which may be a word such as "a"."""
+        runs = [run for run in SPACED.findall(text) if any(map(str.isalpha, run))]
+        return {self.decode(run) for whole in runs for run in (whole, whole[2:])}
 
 
 def features(word: str) -> list[str]:
@@ -128,14 +130,15 @@ def features(word: str) -> list[str]:
 
 
 def _count_features(shared):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
         counts = (Counter(), Counter())
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                counts[int(label)].update(set(chain.from_iterable(map(features, restorer.words(text)))))
-        for label in (0, 1):
-            yield pd.DataFrame({"feature": list(counts[label]), "clean": 0, "toxic": 0}).assign(**{("clean", "toxic")[label]: list(counts[label].values())})
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[label].update(set(chain.from_iterable(map(features, restorer.words(text)))))
+        for label, found in enumerate(counts):
+            n, none = pa.array(found.values(), pa.int64()), pa.array([0] * len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), none if label else n, n if label else none], ["feature", "clean", "toxic"])
 
     return count
 
@@ -209,12 +212,13 @@ class ToxicWords:
 
 
 def _weigh(shared):
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         restorer = Restorer(model.costs)
         for batch in batches:
-            evidence = [model.evidence(t, restorer, y) for t, y in zip(batch["text"], batch["label"])]
-            yield pd.DataFrame({"label": batch["label"], "largest": [e for e, _ in evidence], "total": [e for _, e in evidence]})
+            evidence = [model.evidence(t, restorer, y) for t, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            largest, total = zip(*evidence) if evidence else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(largest, pa.float64()), pa.array(total, pa.float64())], ["label", "largest", "total"])
 
     return weigh
 
@@ -237,7 +241,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         return None
     shared = spark.sparkContext.broadcast(costs)
     counts = (
-        sample.mapInPandas(_count_features(shared), "feature string, clean long, toxic long")
+        sample.mapInArrow(_count_features(shared), "feature string, clean long, toxic long")
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .filter("toxic > 0")
@@ -245,7 +249,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         .toPandas()
     )
     model = ToxicWords(costs, counts, sizes[0], sizes[1])
-    weighed = sample.mapInPandas(_weigh(spark.sparkContext.broadcast(model)), "label int, largest double, total double").toPandas()
+    weighed = sample.mapInArrow(_weigh(spark.sparkContext.broadcast(model)), "label int, largest double, total double").toPandas()
     model.calibrate(weighed[["largest", "total"]].to_numpy(), weighed["label"].to_numpy())
     return model
 
