@@ -164,6 +164,8 @@ def approx_roc_auc(
     """
     clean = df.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
     splits, _ = _primary_splits(clean, "_s", n_bins)
+    if len(splits) < 3:  # no scores at all
+        splits = [float("-inf"), 0.0, float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin").transform(clean)
     per_bin = binned.groupBy("_bin").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
@@ -616,11 +618,13 @@ def pick_hit_rates(
     score: str = "pred_prob",
     label: str = "true_label",
 ) -> DataFrame:
-    """How often each race's ``k`` highest-scored runners finish in the top three.
+    """How often the ``k`` highest-scored runners of each group have a positive outcome.
 
-    One row per pick position 1..k: races that have such a pick, hits and hit
-    rate, beside ``base_rate``, the positive share of all rows with a race. A
-    model worth using on race cards hits above the base rate at every pick.
+    One row per pick position 1..k: groups that have such a pick, hits and hit
+    rate, beside ``base_rate``, the positive share of all rows with a group. When
+    grouped by the previous race, runners that met there are ranked against each
+    other, but their outcomes come from different later races; the rates tell how
+    well scores rank former rivals, not how picks on one race card would do.
     The picks come from the two-stage salted top-k, so a large race does not
     land in one task; rows without a race are left out.
     """

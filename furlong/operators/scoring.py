@@ -125,7 +125,10 @@ def _goes_left(row, cat_cols: list[str]) -> Column:
         return F.when(x.isNull(), F.lit(missing_left)).otherwise(
             x.isin(values) if values else F.lit(False)
         )
-    return F.when(x.isNull() | F.isnan(x), F.lit(missing_left)).otherwise(x <= F.lit(float(row["threshold"])))
+    threshold = row["threshold"]
+    # No value is known to lie at or below a missing threshold, so such a split sends every value right.
+    below = F.lit(False) if threshold is None or np.isnan(threshold) else x <= F.lit(float(threshold))
+    return F.when(x.isNull() | F.isnan(x), F.lit(missing_left)).otherwise(below)
 
 
 def _node_id(value) -> int | None:
@@ -244,7 +247,7 @@ def flatten_model(model: TreeModel) -> FlatModel:
             for c in cats if cats is not None else []:
                 catmask[i, cpos[str(c)]] = True
         else:
-            thr[i] = float(r["threshold"])
+            thr[i] = np.nan if r["threshold"] is None else float(r["threshold"])
     roots = np.array(
         [index[(int(t), 0)] for t in sorted(nodes["tree_id"].unique())], dtype=np.int64
     )

@@ -239,7 +239,7 @@ def top_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_pick_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the model's top three runners of each holdout race finish in the top three?"""
+    """Of the runners that met in a previous race, how often do the three highest-scored finish their next races in the top three?"""
     return met.pick_hit_rates(holdout_predictions(spark, data_dir))
 
 

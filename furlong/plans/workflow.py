@@ -10,7 +10,6 @@ and a 100-trial search.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,6 @@ from furlong.session import scratch_path
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
 
-log = logging.getLogger("furlong")
 
 MAX_ROUNDS = 5000
 PATIENCE = 200
@@ -202,13 +200,13 @@ def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"entry table lacks required or feature columns: {missing}")
     split, train, test = _train_parts(spark, data_dir)
     counts = {r.split: r for r in spl.split_counts(split).collect()}
-    log.info("split sizes: %s", {k: (v.n_rows, v.n_eligible) for k, v in counts.items()})
+    print("split sizes (rows, eligible rows):", {k: (v.n_rows, v.n_eligible) for k, v in counts.items()})
 
     trials = param_search(spark, data_dir).withColumn("study_id", F.lit(1)).persist()
     n_trials = trials.count()
     best_cv = trials.filter(F.col("state") == "COMPLETE").agg(F.max("value")).first()[0]
     alpha, gamma, params, values = best_settings(trials, 1)
-    log.info("best parameters: %s", values)
+    print("best parameters:", values)
     fit, _ = fit_on_training_rows(train, alpha, gamma, params)
     root = scratch_path(spark, "workflow")
     nodes = tr.node_table(fit.model).persist()
