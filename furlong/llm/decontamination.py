@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 MIN_WORDS = 5
 ITEMS_AT_ONCE = 5000  # items whose pieces are broadcast and searched together
@@ -111,7 +111,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     repeated document or item repeats its rows. Other columns are not read. Benchmarks of any
     size are searched in blocks of items.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     found = None

@@ -19,8 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.tables import keep_listed, stored
-from furlong.session import ship_library
+from furlong.llm.tables import keep_listed, prepare_workers, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 FINGERPRINT_BITS = 48
@@ -110,7 +109,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     then null. Other columns of ``docs`` are not read. Should one SHA-256 digest
     belong to two different texts, the job stops.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(
         source.mapInArrow(_digests, "block long, id long, n_chars long, digest string, fingerprint long"),

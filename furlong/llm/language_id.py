@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 ORDER = 4  # longest counted sequence: three bytes of context and the byte that follows
 PAD = b" " * (ORDER - 1)
-CHUNK = 1 << 20  # code lengths held at a time
+CHUNK = 1 << 18  # code lengths held at a time
 LETTERS = bytes(c if chr(c).isalpha() or c >= 128 else 32 for c in range(256))
 
 
@@ -172,7 +172,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 3000) -> ContextTree
     About ``sample_rows`` whole texts of each language are counted, chosen by a hash of the
     text, which also bounds the size of the trees. None if there is nothing to learn from.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.select("lang", "text").filter("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
@@ -218,7 +218,7 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str =
     ``trees`` is None. Of equally short codes, the first language by name wins. Repeated
     rows and rows without an id are scored like others; other columns are not read.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(trees)
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
         _classify(model), "doc_id long, lang_pred string, score double"

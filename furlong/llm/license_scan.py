@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from furlong.llm.shingle_join import shingle_hashes
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 BANDS = 32
 SHINGLE = 5
@@ -114,7 +114,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least_
     returned, the first of equals. ``notices`` maps names to texts. Null, empty and
     short texts hold none. Repeated rows repeat their results; other columns are not read.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(notices or NOTICES)
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
         _scan(shared, least_share), "doc_id long, license string, share double, at_word long"

@@ -14,7 +14,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 # Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
@@ -180,6 +180,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     it goes: a comment or script that never ends takes the rest of the page. Repeated rows and
     null ids are handled like others; other columns are not read.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     source = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), pages["html"].alias("html"))
     return source.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 CACHED_WORDS = 400_000
-PACKED_TOKENS = 1 << 24  # pieces held in memory and packed together, in tokens
+PACKED_TOKENS = 1 << 22  # pieces held in memory and packed together, in tokens
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -160,7 +160,7 @@ def pack_documents(
     file on the machine that starts the job. A partition leaves its last sequences partly
     empty, so merge very small partitions first.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(f.read())
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(

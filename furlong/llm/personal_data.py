@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 # Made-up sentences; [kind:...] marks what the field should find.
 LABELLED = """
@@ -268,7 +268,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of it, whatever overlaps a pattern is left out). A null text is empty. Repeated rows and
     rows without an id are searched like others; other columns are not read.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ShapeField(labelled))
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
         _find(shared), "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"

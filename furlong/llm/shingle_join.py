@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.components import connected_components
-from furlong.llm.tables import keep_listed, stored
-from furlong.session import ship_library
+from furlong.llm.tables import keep_listed, prepare_workers, stored
 
 BAND_ROWS = 4
 MISSED = 1e-9  # chance that a pair just at the threshold shares no band
@@ -162,7 +161,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     and links with nothing. Rows without an id are returned without a component. A repeated
     row counts as a further document. Other columns of ``docs`` are not read.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(
         source.mapInArrow(_signatures(words, band_count(percent)), "id long, n_shingles long, set_key binary, bands array<long>"),

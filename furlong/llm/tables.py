@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.session import scratch_path
+from furlong.session import scratch_path, ship_library
 
 # Bits of the sieve. It bounds what is broadcast: a table of SIEVE_BITS / 64 rows at most.
 SIEVE_BITS = 1 << 23
 
 
+# Rows that Python workers get at a time. Texts are long, and Spark's default of 10,000 rows fills memory.
+BATCH_ROWS = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library and get texts in small batches.
+
+    This lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` where it is higher.
+    """
+    ship_library(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

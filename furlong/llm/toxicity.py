@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.session import ship_library
+from furlong.llm.tables import prepare_workers
 
 # Letters that a digit or sign may stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -57,7 +57,7 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def learn_characters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Cost in nats of each letter after the two before it, counted over all texts."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(text_col).mapInArrow(_count_triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).collect()
     counts = np.full(27**3, 0.05)
     for row in rows:
@@ -273,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: ToxicWords | None, id_col: str = "doc
     scores are 0. Repeated rows and rows without an id are scored like others; other columns
     are not read.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
         _score(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double"
     )

@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.tables import drop_listed, stored
-from furlong.session import ship_library
+from furlong.llm.tables import drop_listed, prepare_workers, stored
 
 END = "\r\n"
 RECORDS_PER_FILE = 2000  # a file is read as a whole
@@ -109,7 +108,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit record has an empty payload; ``resolve_revisits`` looks up its original.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     return files.mapInPandas(_parse_files, "page_id long, url string, record_type string, refers_to long, payload binary")
 
