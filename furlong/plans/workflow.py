@@ -1,15 +1,16 @@
 """Training jobs and the end-to-end workflow.
 
-These jobs fit models, so their cost is set by the boosting budget: each
-boosting round is one MLlib tree (a few distributed passes over the
-training rows), and every fit is followed by one vectorized scoring pass
-that yields the AUC of every round. Defaults follow the workflow: learning
+These jobs fit models, so their cost is set by the boosting budget.
+``boosted_fit`` and ``final_train_eval`` fit one model with MLlib on all rows;
+``cross_validate``, ``param_search`` and ``full_workflow`` need many fits and run
+them side by side on a bounded sample (:mod:`furlong.operators.sampled_fit`). Defaults follow the workflow: learning
 rate 0.05, at most 5000 rounds, 200 rounds of patience, five grouped folds
 and a 100-trial search.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from furlong.operators import folds as fld
 from furlong.operators import labels as lab
 from furlong.operators import metrics as met
 from furlong.operators import models as mdl
+from furlong.operators import sampled_fit as sf
 from furlong.operators import scoring as sc
 from furlong.operators import search as srch
 from furlong.operators import splits as spl
@@ -28,7 +30,7 @@ from furlong.operators import study as st
 from furlong.operators import training as tr
 from furlong.plans import jobs
 from furlong.schema import PREDICTION_COLUMNS
-from furlong.session import scratch_path
+from furlong.session import checkpoint_root, scratch_path
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
 
@@ -73,27 +75,37 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped five-fold cross-validated AUC for alpha 3, gamma 0.3, learning rate 0.05."""
     _, train, _ = _train_parts(spark, data_dir)
-    folds = fld.group_kfold(train, N_SPLITS).persist()
-    folded = srch.folded_training_rows(train, folds, 3.0, 0.3).persist()
-    encoding = tr.fit_encoding(folded)
-    results = srch.cross_validate(folded, tr.TreeParams(learning_rate=0.05), encoding, N_SPLITS, MAX_ROUNDS, PATIENCE)
+    folds = fld.group_kfold(train, N_SPLITS)
+    sizes = {
+        r.fold: r
+        for r in srch.folded_training_rows(train, folds, 3.0, 0.3)
+        .groupBy("fold")
+        .agg(F.count("*").alias("rows"), F.count("y_soft").alias("labelled"))
+        .collect()
+    }
+    values = {"alpha": 3.0, "gamma": 0.3, "learning_rate": 0.05}
+    curves = sf.fit_folds(
+        spark, sf.draw_sample(train, folds), [(0, f, values) for f in range(N_SPLITS)], MAX_ROUNDS, PATIENCE, SEED
+    )
+    results = []
+    for f in range(N_SPLITS):
+        best, auc, _, _ = tr.best_round(curves[0, f], PATIENCE)
+        n_train = sum(r.labelled for fold, r in sizes.items() if fold != f)
+        results.append(srch.FoldResult(f, n_train, sizes[f].rows, best, auc, curves[0, f]))
     return srch.cv_table(spark, results)
 
 
-def _resumed_study(spark: SparkSession, data_dir: str, study_id: int = 1) -> srch.Study:
-    """A study table seeded from the logged study, ready to resume."""
-    study = srch.Study(spark, scratch_path(spark, f"study{study_id}"), study_id)
-    study.seed_from(jobs.read_table(spark, data_dir, "study_trials"), jobs.read_table(spark, data_dir, "trial_curves"))
-    return study
-
-
 def param_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume study 1 from its log to 100 trials; one row per trial."""
+    """A study of 100 trials; one row per trial.
+
+    The log lies in the shared checkpoint folder, one folder per table folder. A study that
+    was stopped goes on from its log, also in a new session; after a finished one, a new one starts.
+    """
     _, train, _ = _train_parts(spark, data_dir)
-    study = _resumed_study(spark, data_dir, 1)
-    folds = fld.group_kfold(train, N_SPLITS)
-    encoding = tr.fit_encoding(train)
-    return srch.param_search(study, train, folds, encoding, N_TRIALS, N_SPLITS, MAX_ROUNDS, PATIENCE, seed=SEED)
+    root = f"{checkpoint_root(spark)}/furlong/studies/{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    study = srch.Study.unfinished(spark, root, N_TRIALS)
+    sample = sf.draw_sample(train, fld.group_kfold(train, N_SPLITS))
+    return srch.parallel_search(study, sample, N_TRIALS, N_SPLITS, MAX_ROUNDS, PATIENCE, SEED)
 
 
 def best_settings(trials: DataFrame, study_id: int = 1) -> tuple[float, float, tr.TreeParams, dict[str, float]]:
@@ -181,18 +193,21 @@ def analysis_report(
     return AnalysisReport(preds, tables, paths)
 
 
-def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate and explain model 1 on the holdout, write the reports; returns the predictions."""
+def report_tables(spark: SparkSession, data_dir: str) -> AnalysisReport:
+    """Model 1 on the holdout: predictions, every evaluation and explanation table, and the paths of the CSV reports."""
     _, train, test = _train_parts(spark, data_dir)
     model = jobs.model(spark, data_dir, jobs.EVAL_MODEL_ID)
-    report = analysis_report(
-        spark, train, test, model, jobs.model_nodes(spark, data_dir, jobs.EVAL_MODEL_ID), scratch_path(spark, "report")
-    )
-    return report.predictions
+    nodes = jobs.model_nodes(spark, data_dir, jobs.EVAL_MODEL_ID)
+    return analysis_report(spark, train, test, model, nodes, scratch_path(spark, "report"))
+
+
+def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reports of :func:`report_tables`; returns its predictions."""
+    return report_tables(spark, data_dir).predictions
 
 
 def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read, split, tune (resuming the logged study), refit, evaluate, report and save."""
+    """Read, split, tune (resuming a stopped study), refit, evaluate, report and save."""
     entries = jobs.read_table(spark, data_dir, "entries")
     profile = {r.column_name: r.present for r in jobs.ent.table_profile(entries).collect()}
     missing = [c for c, present in profile.items() if not present]
@@ -205,15 +220,15 @@ def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = param_search(spark, data_dir).withColumn("study_id", F.lit(1)).persist()
     n_trials = trials.count()
     best_cv = trials.filter(F.col("state") == "COMPLETE").agg(F.max("value")).first()[0]
-    alpha, gamma, params, values = best_settings(trials, 1)
+    values = best_settings(trials, 1)[3]
     print("best parameters:", values)
-    fit, _ = fit_on_training_rows(train, alpha, gamma, params)
+    model = sf.fit_model(spark, sf.draw_sample(train), values, MAX_ROUNDS, PATIENCE, SEED)
     root = scratch_path(spark, "workflow")
-    nodes = tr.node_table(fit.model).persist()
-    report = analysis_report(spark, train, test, fit.model, nodes, f"{root}/reports")
+    nodes = tr.node_table(model).persist()
+    report = analysis_report(spark, train, test, model, nodes, f"{root}/reports")
     test_auc = met.roc_auc(report.predictions).first().auc
     pkg.save_model_package(
-        nodes, f"{root}/model", fit.model.feature_names, fit.model.cat_cols, sorted(values.items()), 0.5
+        nodes, f"{root}/model", model.feature_names, model.cat_cols, sorted(values.items()), 0.5
     )
     row = [
         (
@@ -224,7 +239,7 @@ def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
             int(n_trials),
             best_cv,
             test_auc,
-            fit.model.num_trees,
+            model.num_trees,
         )
     ]
     schema = (
