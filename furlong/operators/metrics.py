@@ -2,19 +2,22 @@
 
 Every metric takes a DataFrame with a score column and a 0/1 label column, so
 the same code serves holdout predictions, per-fold validation and
-per-iteration curves. Exact rank statistics use the bucketed prefix sums of
+per-iteration curves. Exact rank statistics work on the ranges of
 :mod:`furlong.operators.ordering`; nothing orders the whole table in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.operators.ordering import DEFAULT_BUCKET_ROWS, _primary_splits, positions, prefix_sums
+from furlong.operators.ordering import in_ranges, positions
 from furlong.operators.scoring import top_picks_per_group
+from furlong.session import stored
 
 
 # ---------------------------------------------------------------- ROC and AUC
@@ -33,7 +36,7 @@ def auc_table(
     score: str = "pred_prob",
     label: str = "true_label",
     group_cols: list[str] | tuple[str, ...] = (),
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exact area under the ROC curve per group, with ``n_pos`` and ``n_neg``.
 
@@ -42,14 +45,14 @@ def auc_table(
     counting one half. NULL when a class is absent.
     """
     group_cols = list(group_cols)
-    return auc_from_counts(_score_counts(df, score, label, group_cols), score, group_cols, bucket_rows)
+    return auc_from_counts(_score_counts(df, score, label, group_cols), score, group_cols, ranges)
 
 
 def auc_from_counts(
     counts: DataFrame,
     score: str = "pred_prob",
     group_cols: list[str] | tuple[str, ...] = (),
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """:func:`auc_table` from per-score ``pos`` and ``neg`` counts.
 
@@ -57,11 +60,27 @@ def auc_from_counts(
     once and hands the counts here, so the rows are scanned (and scored) once.
     """
     group_cols = list(group_cols)
-    ranked = prefix_sums(counts, [score], {"neg": F.col("neg")}, group_cols, bucket_rows)
-    totals = ranked.groupBy(*group_cols).agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_num"),
-        F.sum("pos").alias("n_pos"),
-        F.sum("neg").alias("n_neg"),
+    below = Window.partitionBy(*group_cols, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (
+        in_ranges(counts.select(*group_cols, score, "pos", "neg"), [*group_cols, score], ranges)
+        .withColumn("_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+        .groupBy(*group_cols, "_range")
+        .agg(
+            F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / F.lit(2.0))).alias("_num"),
+            F.sum("pos").alias("pos"),
+            F.sum("neg").alias("neg"),
+        )
+    )
+    # One row per group and range: the negatives of earlier ranges lie below all positives of a range.
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        per_range.withColumn("_earlier", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
+        .groupBy(*group_cols)
+        .agg(
+            F.sum(F.col("_num") + F.col("pos") * F.col("_earlier")).alias("_num"),
+            F.sum("pos").alias("n_pos"),
+            F.sum("neg").alias("n_neg"),
+        )
     )
     auc = F.when(
         (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
@@ -92,62 +111,66 @@ def roc_curve(
     score: str = "pred_prob",
     label: str = "true_label",
     drop_intermediate: bool = True,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """False- and true-positive rates at each distinct threshold, descending.
 
     Points other than the first and last are dropped when both cumulative
-    counts change by equal steps on either side (second differences zero).
-    A start point with a NULL threshold and zero rates comes first; ``point``
-    numbers the kept rows from 0. Neighbours are found by equi-joins on the
-    point index rather than by an unpartitioned window.
+    counts change by equal steps on either side. A start point with a NULL
+    threshold and zero rates comes first; ``point`` numbers the kept rows
+    from 0. A step is what its score adds, so a point is compared with the
+    next one of its range, and the last of a range with the next range's first.
     """
-    counts = _score_counts(df, score, label, []).withColumn("_desc", -F.col(score))
-    ranked = prefix_sums(
-        counts,
-        ["_desc"],
-        {"idx": F.lit(1), "tp": F.col("pos"), "fp": F.col("neg")},
-        bucket_rows=bucket_rows,
-        suffix="_prior",
-    )
-    pts = ranked.select(
-        F.col(score).alias("threshold"),
-        F.col("idx_prior").alias("idx"),
-        (F.col("tp_prior") + F.col("pos")).alias("tp"),
-        (F.col("fp_prior") + F.col("neg")).alias("fp"),
+    steps = stored(
+        in_ranges(_score_counts(df, score, label, []).withColumn("_desc", -F.col(score)), ["_desc"], ranges), "roc-steps"
+    )
+    step = F.struct("pos", "neg")
+    # One row per range, which a single window can order at any scale.
+    by_range = Window.orderBy("_range")
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    parts = steps.groupBy("_range").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.min_by(step, "_desc").alias("_first"))
+    starts = parts.select(
+        "_range",
+        F.coalesce(F.sum("_p").over(before), F.lit(0)).alias("_tp"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_fp"),
+        F.lead("_first").over(by_range).alias("_next_first"),
+        (F.row_number().over(by_range) == 1).alias("_top_range"),
     )
-    totals = df.agg(
-        F.count_if(F.col(label) == 1).alias("P"),
-        F.count_if(F.col(label) == 0).alias("N"),
+    inside = Window.partitionBy("_range").orderBy("_desc")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = steps.join(F.broadcast(starts), "_range").select(
+        F.col(score).alias("threshold"),
+        "_desc",
+        (F.col("_tp") + F.sum("pos").over(so_far)).alias("tp"),
+        (F.col("_fp") + F.sum("neg").over(so_far)).alias("fp"),
+        step.alias("_step"),
+        F.coalesce(F.lead(step).over(inside), F.col("_next_first")).alias("_next"),
+        (F.col("_top_range") & (F.row_number().over(inside) == 1)).alias("_top"),
     )
     if drop_intermediate:
-        prev = pts.select(
-            (F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev")
-        )
-        nxt = pts.select(
-            (F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next")
-        )
-        linked = pts.join(prev, "idx", "left").join(nxt, "idx", "left")
-        straight = (
-            (F.col("tp_prev") - 2 * F.col("tp") + F.col("tp_next") == 0)
-            & (F.col("fp_prev") - 2 * F.col("fp") + F.col("fp_next") == 0)
-        )
-        keep = F.col("tp_prev").isNull() | F.col("tp_next").isNull() | ~straight
-        pts = linked.filter(keep).select("threshold", "idx", "tp", "fp")
-    spark = df.sparkSession
-    start = spark.createDataFrame([(None, -1, 0, 0)], "threshold double, idx long, tp long, fp long")
-    allpts = start.unionByName(pts.select("threshold", F.col("idx").cast("long"), "tp", "fp"))
-    numbered = positions(allpts, ["idx"], name="_pos", bucket_rows=bucket_rows)
-    # The class totals are one row; it is attached by a keyed broadcast join.
-    one = F.broadcast(totals.select(F.lit(1).alias("_one"), "P", "N"))
-    return numbered.withColumn("_one", F.lit(1)).join(one, "_one").select(
-        (F.col("_pos") - 1).cast("int").alias("point"),
+        points = points.filter(F.col("_top") | F.col("_next").isNull() | (F.col("_step") != F.col("_next")))
+    numbered = positions(points.select("threshold", "_desc", "tp", "fp"), ["_desc"], name="point", ranges=ranges)
+    start = df.sparkSession.range(1).select(
+        F.lit(None).cast("double").alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp"), F.lit(0).alias("point")
+    )
+    # The class totals are one row, attached by a constant key.
+    totals = parts.agg(F.sum("_p").alias("P"), F.sum("_n").alias("N")).withColumn("_one", F.lit(1))
+    return start.unionByName(numbered.drop("_desc")).withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").select(
+        F.col("point").cast("int").alias("point"),
         "threshold",
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
     )
 
 
+def _quantile_edges(df: DataFrame, key: str, n_bins: int) -> list[float]:
+    """Edges at approximate quantiles of ``key``; a value that alone fills a bin gets its own bin."""
+    quantiles = df.stat.approxQuantile(key, [i / n_bins for i in range(1, n_bins)], 1.0 / (4 * n_bins))
+    hot = {q for q, following in zip(quantiles, quantiles[1:]) if q == following}
+    edges = set(quantiles) | {math.nextafter(v, math.inf) for v in hot}
+    return [-math.inf, *sorted(e for e in edges if math.isfinite(e)), math.inf]
+
+
 def approx_roc_auc(
     df: DataFrame,
     score: str = "pred_prob",
@@ -163,7 +186,7 @@ def approx_roc_auc(
     quantile sketch, one grouped count; the bin table is tiny.
     """
     clean = df.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
-    splits, _ = _primary_splits(clean, "_s", n_bins)
+    splits = _quantile_edges(clean, "_s", n_bins)
     if len(splits) < 3:  # no scores at all
         splits = [float("-inf"), 0.0, float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin").transform(clean)
@@ -461,39 +484,27 @@ def exact_quantiles(
     group_col: str,
     probs: tuple[float, ...],
     key: str,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position ``p(n-1)``).
 
-    Order statistics come from bucketed positions, so a large group is never
-    gathered into one task; only the two rows around each quantile are kept.
-    Returns ``group_col, p, value, n``.
+    The few wanted positions are broadcast, so all quantiles are picked from the
+    ordered rows in one pass. Returns ``group_col, p, value, n``.
     """
-    ranked = positions(df.select(group_col, score, key), [score, key], [group_col], bucket_rows=bucket_rows)
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = sizes.select(group_col, "n", F.explode(probs_arr).alias("p")).select(
-        group_col,
-        "n",
-        "p",
-        (F.col("p") * (F.col("n") - 1)).alias("_h"),
-    ).select(
-        group_col,
-        "n",
-        "p",
-        "_h",
-        (F.floor("_h") + 1).cast("long").alias("_lo_pos"),
-        (F.ceil("_h") + 1).cast("long").alias("_hi_pos"),
-    )
-    lo = ranked.select(group_col, F.col("position").alias("_lo_pos"), F.col(score).alias("_lo_v"))
-    hi = ranked.select(group_col, F.col("position").alias("_hi_pos"), F.col(score).alias("_hi_v"))
-    joined = wanted.join(lo, [group_col, "_lo_pos"], "left").join(hi, [group_col, "_hi_pos"], "left")
-    frac = F.col("_h") - F.floor("_h")
-    return joined.select(
-        group_col,
-        "p",
-        (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac).alias("value"),
-        F.col("n").cast("long").alias("n"),
+    ranked = positions(df.select(group_col, score, key), [score, key], [group_col], ranges=ranges)
+    place = F.col("p") * (F.col("n") - 1)
+    wanted = (
+        df.groupBy(group_col)
+        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_part", place - F.floor(place))
+        .withColumn("position", F.explode(F.array_distinct(F.array(F.floor(place) + 1, F.ceil(place) + 1))))
+    )
+    return (
+        ranked.join(F.broadcast(wanted), [group_col, "position"])
+        .groupBy(group_col, "p", "n", "_part")
+        .agg(F.min(score).alias("_low"), F.max(score).alias("_high"))
+        .select(group_col, "p", (F.col("_low") + (F.col("_high") - F.col("_low")) * F.col("_part")).alias("value"), "n")
     )
 
 
@@ -502,13 +513,13 @@ def score_box_stats(
     score: str = "pred_prob",
     label: str = "true_label",
     key: str = "entry_id",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class, as a box plot shows.
 
     Whiskers are the furthest values within 1.5 IQR of the box.
     """
-    q = exact_quantiles(df, score, label, (0.25, 0.5, 0.75), key, bucket_rows)
+    q = exact_quantiles(df, score, label, (0.25, 0.5, 0.75), key, ranges)
     box = q.groupBy(label).agg(
         F.max("n").alias("n"),
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),

@@ -1,153 +1,34 @@
-"""Global order statistics without a single-partition window.
+"""Global order statistics without gathering rows in one task.
 
-A window with no ``partitionBy`` moves every row into one task. The date
-split, fold assignment, exact AUC, ROC points and exact quantiles all need a
-position in a global order, so they share one *ordered prefix sum*:
-
-1. cut the primary sort key at approximate quantiles into buckets of about
-   ``bucket_rows`` rows (a value that alone fills a bucket gets its own
-   bucket, which is cut again on the tiebreak key),
-2. total each bucket (a partial aggregate: a small table),
-3. turn the totals into running offsets with a window over that small table,
-4. add a window within each bucket, which holds a bounded number of rows.
-
-Buckets are sized by the largest group: when every group fits in one
-bucket, a window partitioned by the group alone is enough and the quantile
-passes are skipped.
+A window with no ``partitionBy`` moves every row into one task. The date split, fold
+assignment, exact AUC, ROC points and exact quantiles need a place in a global order, so they
+share one plan for tables of every size: rows are range-partitioned on the whole order, whose
+last key is unique, so that no value, however frequent, fills a partition alone. What lies
+before a range is then known from one row of totals per range (and group).
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_ROWS = 2_000_000
-
+from furlong.session import stored
 
-def _primary_splits(df: DataFrame, key: str, n_buckets: int) -> tuple[list[float], dict[float, int]]:
-    """Bucket edges on ``key`` and the values that each fill a bucket or more."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    quantiles = df.stat.approxQuantile(key, probs, 1.0 / (4 * n_buckets))
-    hot: dict[float, int] = {}
-    for q in quantiles:
-        hot[q] = hot.get(q, 0) + 1
-    hot = {v: m for v, m in hot.items() if m > 1}
-    edges = set(quantiles)
-    for v in hot:
-        edges.add(v)
-        edges.add(math.nextafter(v, math.inf))
-    splits = [-math.inf, *sorted(e for e in edges if math.isfinite(e)), math.inf]
-    return splits, hot
+# monotonically_increasing_id keeps the partition number above this bit and counts rows below it.
+_ROW_BITS = 33
 
 
-def prefix_sums(
-    df: DataFrame,
-    keys: list[str],
-    weights: dict[str, Column],
-    group_cols: list[str] | tuple[str, ...] = (),
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    suffix: str = "_before",
-) -> DataFrame:
-    """Add ``<name><suffix>``: the sum of each weight over the rows of the same
-    group whose key tuple sorts strictly before this row's (ascending).
+def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with the number of each row's range as ``_range``.
 
-    ``keys`` must be unique within a group and never NULL; ``keys[0]`` must be
-    numeric. Group columns may hold NULL, which forms a group of its own.
+    Without ``ranges`` the session's shuffle partitions are used, and adaptive execution joins
+    small neighbours. Rows equal in ``order`` share a range. A plan that reads the result twice
+    must store it in between, as ranges are drawn anew each time.
     """
-    group_cols = list(group_cols)
-    primary = keys[0]
-    # The input is read by the sizing pass, the quantile pass and the final
-    # window, so it is computed once and kept.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    else:
-        largest = df.count()
-    n_buckets = max(1, math.ceil(largest / bucket_rows))
-
-    work = df
-    for name, expr in weights.items():
-        work = work.withColumn(f"_w_{name}", expr)
-
-    if n_buckets == 1:
-        within = Window.partitionBy(*group_cols).orderBy(*keys) if group_cols else Window.orderBy(*keys)
-        within = within.rowsBetween(Window.unboundedPreceding, -1)
-        out = work
-        for name in weights:
-            out = out.withColumn(
-                f"{name}{suffix}", F.coalesce(F.sum(f"_w_{name}").over(within), F.lit(0))
-            )
-        return out.drop(*[f"_w_{name}" for name in weights])
-
-    work = work.withColumn("_k1", F.col(primary).cast("double"))
-    splits, hot = _primary_splits(work, "_k1", n_buckets)
-    work = Bucketizer(splits=splits, inputCol="_k1", outputCol="_b1").transform(work)
-
-    sub_bucket = F.lit(0)
-    if hot and len(keys) > 1:
-        tiebreak = keys[1]
-        resolution = max(hot.values()) + 1
-        probs = [i / resolution for i in range(1, resolution)]
-        hot_values = list(hot)
-        bounds_rows = (
-            work.filter(F.col("_k1").isin(hot_values))
-            .groupBy("_k1")
-            .agg(F.percentile_approx(tiebreak, probs, 10 * resolution).alias("bounds"))
-            .collect()
-        )
-        cases = None
-        for row in bounds_rows:
-            bounds = sorted(set(row["bounds"]))
-            count_below = F.size(
-                F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(tiebreak))
-            )
-            cond = F.col("_k1") == F.lit(row["_k1"])
-            cases = F.when(cond, count_below) if cases is None else cases.when(cond, count_below)
-        if cases is not None:
-            sub_bucket = cases.otherwise(F.lit(0))
-    work = work.withColumn("_b2", sub_bucket)
-
-    totals = work.groupBy(*group_cols, "_b1", "_b2").agg(
-        *[F.sum(f"_w_{name}").alias(f"_t_{name}") for name in weights]
-    )
-    before = (
-        Window.partitionBy(*group_cols).orderBy("_b1", "_b2")
-        if group_cols
-        else Window.orderBy("_b1", "_b2")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
-        F.col("_b1").alias("_o_b1"),
-        F.col("_b2").alias("_o_b2"),
-        *[
-            F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-            for name in weights
-        ],
-    )
-    conds = [work["_b1"] == offsets["_o_b1"], work["_b2"] == offsets["_o_b2"]]
-    conds += [work[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group_cols]
-    joined = work.join(offsets, reduce(lambda a, b: a & b, conds), "inner")
-
-    within = (
-        Window.partitionBy(*group_cols, "_b1", "_b2")
-        .orderBy(*keys)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    out = joined
-    for name in weights:
-        out = out.withColumn(
-            f"{name}{suffix}",
-            F.col(f"_off_{name}") + F.coalesce(F.sum(f"_w_{name}").over(within), F.lit(0)),
-        )
-    drop = ["_k1", "_b1", "_b2", "_o_b1", "_o_b2"]
-    drop += [f"_g_{c}" for c in group_cols]
-    drop += [f"_w_{name}" for name in weights] + [f"_off_{name}" for name in weights]
-    return out.drop(*drop)
+    cut = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
+    return cut.withColumn("_range", F.spark_partition_id())
 
 
 def positions(
@@ -155,8 +36,28 @@ def positions(
     keys: list[str],
     group_cols: list[str] | tuple[str, ...] = (),
     name: str = "position",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """1-based position of each row in ``keys`` order within its group."""
-    out = prefix_sums(df, keys, {"_rows": F.lit(1)}, group_cols, bucket_rows)
-    return out.withColumn(name, (F.col("_rows_before") + F.lit(1)).cast("long")).drop("_rows_before")
+    """1-based position of each row in ``keys`` order within its group.
+
+    ``keys`` must be unique within a group. Group columns may hold NULL, which forms a group
+    of its own. Rows are numbered in one sorted pass and stored; each group's rows before a
+    range come from the counts per group and range.
+    """
+    groups = list(group_cols)
+    order = [*groups, *keys]
+    numbered = stored(
+        in_ranges(df, order, ranges).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()).drop("_range"),
+        "ordered",
+    ).withColumn("_range", F.shiftright("_row", _ROW_BITS))
+    parts = numbered.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        F.col("_range").alias("_start_range"),
+        *[F.col(c).alias(f"_start_{c}") for c in groups],
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    same = [F.col("_range") == F.col("_start_range")] + [F.col(c).eqNullSafe(F.col(f"_start_{c}")) for c in groups]
+    # Without groups there is one start per partition, which is small at any scale.
+    placed = numbered.join(starts if groups else F.broadcast(starts), reduce(lambda a, b: a & b, same))
+    return placed.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))

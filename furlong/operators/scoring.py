@@ -5,19 +5,10 @@ value is ``<= threshold``, at a categorical split when its value is exactly in
 ``left_categories``; a NULL or NaN value goes left when ``missing_left`` is
 true. The raw score is the sum of the reached leaf values over all trees.
 
-Two equivalent scorers:
-
-* ``expression``: each tree becomes a nested ``CASE WHEN``; the sum stays in
-  JVM whole-stage codegen. Used for models with up to ``EXPRESSION_NODE_LIMIT``
-  nodes; beyond that the generated method outgrows the Java compiler's
-  limits and Spark falls back to slow interpreted evaluation.
-* ``vectorized``: a pandas UDF walks all trees level by level with NumPy over
-  each Arrow batch; the flattened model travels as a broadcast variable.
-
-Both add leaf values tree by tree and snap the sum to 10 decimals
-(:func:`furlong.functions.snap_raw`), so they agree bit for bit.
-
-Both are narrow (no shuffle), so scoring a table is one map stage.
+A pandas UDF walks all trees level by level with NumPy over each Arrow batch; the
+flattened model travels as a broadcast variable. Leaf values are added tree by tree and the
+sum is snapped to 10 decimals, so that equal scores stay equal. Scoring is narrow (no
+shuffle): a table is scored in one map stage.
 """
 
 from __future__ import annotations
@@ -30,12 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furlong.functions import RAW_SCALE, sigmoid, snap_raw
+from furlong.functions import RAW_SCALE, sigmoid
 from furlong.operators.entries import eligible_rows
 from furlong.session import ship_library
 
-EXPRESSION_NODE_LIMIT = 400
-
 
 @dataclass
 class TreeModel:
@@ -108,29 +97,10 @@ def model_from_tables(nodes: DataFrame, meta: DataFrame | None, model_id: int |
     return TreeModel(pdf, feature_names, cat_cols, threshold, model_id, best_params)
 
 
-# ------------------------------------------------------------ expression path
-
-
 def _is_leaf(row) -> bool:
     return row["feature"] is None or (isinstance(row["feature"], float) and np.isnan(row["feature"]))
 
 
-def _goes_left(row, cat_cols: list[str]) -> Column:
-    feat = row["feature"]
-    x = F.col(feat)
-    missing_left = bool(row["missing_left"]) if row["missing_left"] is not None else False
-    cats = row["left_categories"]
-    if feat in cat_cols or (cats is not None and not (isinstance(cats, float))):
-        values = [] if cats is None else [str(c) for c in cats]
-        return F.when(x.isNull(), F.lit(missing_left)).otherwise(
-            x.isin(values) if values else F.lit(False)
-        )
-    threshold = row["threshold"]
-    # No value is known to lie at or below a missing threshold, so such a split sends every value right.
-    below = F.lit(False) if threshold is None or np.isnan(threshold) else x <= F.lit(float(threshold))
-    return F.when(x.isNull() | F.isnan(x), F.lit(missing_left)).otherwise(below)
-
-
 def _node_id(value) -> int | None:
     """A child pointer as an int, or None when it is missing."""
     if value is None or (isinstance(value, float) and np.isnan(value)):
@@ -144,42 +114,6 @@ def _leaf_value(row) -> float:
     return 0.0 if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
 
 
-def tree_expressions(model: TreeModel) -> list[Column]:
-    """One nested ``CASE WHEN`` per tree, in tree order.
-
-    A path that reaches a missing child, or a leaf without a value, adds 0
-    for that tree; the vectorized scorer and tree SHAP follow the same rule.
-    """
-    exprs = []
-    for _, tree in model.nodes.groupby("tree_id", sort=True):
-        by_id = {int(r["node_id"]): r for r in tree.to_dict("records")}
-
-        def build(node_id: int | None) -> Column:
-            r = by_id.get(node_id) if node_id is not None else None
-            if r is None:
-                return F.lit(0.0)
-            if _is_leaf(r):
-                return F.lit(_leaf_value(r))
-            return F.when(_goes_left(r, model.cat_cols), build(_node_id(r["left_id"]))).otherwise(
-                build(_node_id(r["right_id"]))
-            )
-
-        exprs.append(build(0))
-    return exprs
-
-
-def raw_score_expr(model: TreeModel) -> Column:
-    """The raw score as a single JVM expression (sum of tree expressions)."""
-    trees = tree_expressions(model)
-    total = F.lit(0.0)
-    for t in trees:
-        total = total + t
-    return total
-
-
-# ------------------------------------------------------------ vectorized path
-
-
 @dataclass
 class FlatModel:
     """All trees of a model flattened into NumPy arrays (global node index)."""
@@ -213,7 +147,7 @@ def flatten_model(model: TreeModel) -> FlatModel:
     )
     cpos = {c: i for i, c in enumerate(categories)}
     # One extra node at the end: a zero-valued leaf that stands in for any
-    # missing child, so a broken path adds 0 as in the expression scorer.
+    # missing child, so a broken path adds 0.
     n = len(nodes) + 1
     zero = n - 1
     feat = np.full(n, -1, dtype=np.int64)
@@ -247,6 +181,7 @@ def flatten_model(model: TreeModel) -> FlatModel:
             for c in cats if cats is not None else []:
                 catmask[i, cpos[str(c)]] = True
         else:
+            # No value lies at or below a missing threshold, so such a split sends every value right.
             thr[i] = np.nan if r["threshold"] is None else float(r["threshold"])
     roots = np.array(
         [index[(int(t), 0)] for t in sorted(nodes["tree_id"].unique())], dtype=np.int64
@@ -324,9 +259,8 @@ def leaf_values(flat: FlatModel, X: np.ndarray) -> np.ndarray:
 def tree_order_sum(values: np.ndarray) -> np.ndarray:
     """Row sums added tree by tree, left to right.
 
-    NumPy's pairwise summation would round differently from the JVM
-    expression path; a running sum keeps both scorers bit-identical, so
-    tied scores stay tied.
+    NumPy's pairwise summation would depend on the number of trees; a running
+    sum gives a truncated model the scores of the full one after as many rounds.
     """
     if values.shape[1] == 0:
         return np.zeros(values.shape[0])
@@ -375,18 +309,12 @@ def cumulative_scores_column(model: TreeModel, df: DataFrame) -> Column:
 # --------------------------------------------------------------- public API
 
 
-def raw_score(df: DataFrame, model: TreeModel, method: str = "auto", name: str = "raw") -> DataFrame:
-    """Add the raw ensemble score. ``method`` is 'expression', 'vectorized' or 'auto'."""
+def raw_score(df: DataFrame, model: TreeModel, name: str = "raw") -> DataFrame:
+    """Add the raw ensemble score."""
     missing = [f for f in model.feature_names if f not in df.columns and f in set(model.nodes["feature"].dropna())]
     if missing:
         raise ValueError(f"scored table lacks model features: {missing}")
-    if method == "auto":
-        method = "expression" if len(model.nodes) <= EXPRESSION_NODE_LIMIT else "vectorized"
-    if method == "expression":
-        return df.withColumn(name, snap_raw(raw_score_expr(model)))
-    if method == "vectorized":
-        return df.withColumn(name, raw_score_udf_column(model, df))
-    raise ValueError(f"unknown scoring method {method!r}")
+    return df.withColumn(name, raw_score_udf_column(model, df))
 
 
 def prob_and_label(
@@ -408,15 +336,14 @@ def prediction_frame(
     model: TreeModel,
     threshold: float = 0.5,
     label_col: str = "next_top3",
-    method: str = "auto",
 ) -> DataFrame:
     """Eligible holdout rows scored by ``model`` with ``true_label`` attached."""
-    scored = raw_score(eligible_rows(test_rows), model, method)
+    scored = raw_score(eligible_rows(test_rows), model)
     return prob_and_label(scored, threshold).withColumn("true_label", F.col(label_col)).drop("raw")
 
 
 def batch_predict(
-    df: DataFrame, model: TreeModel, rank_col: str = "prev_rank", method: str = "auto"
+    df: DataFrame, model: TreeModel, rank_col: str = "prev_rank"
 ) -> DataFrame:
     """Score a table from a model package: all input columns plus ``pred_prob``, ``pred_label``.
 
@@ -424,7 +351,7 @@ def batch_predict(
     column; the saved threshold decides the label. One narrow stage.
     """
     rows = eligible_rows(df, rank_col) if rank_col in df.columns else df
-    scored = raw_score(rows, model, method)
+    scored = raw_score(rows, model)
     return prob_and_label(scored, model.prob_threshold).drop("raw")
 
 

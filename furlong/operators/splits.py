@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.entries import eligible_rows
-from furlong.operators.ordering import DEFAULT_BUCKET_ROWS, positions
+from furlong.operators.ordering import positions
 
 # Days since the epoch given to a missing date so that it sorts last.
 _MISSING_DATE_KEY = 2**31 - 1
@@ -17,15 +17,15 @@ def chronological_split(
     date_col: str = "prev_date",
     key: str = "entry_id",
     train_ratio: float = 0.7,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Earliest ``train_ratio`` of rows are 'train', the rest 'test'.
 
     Rows are ordered by date (missing dates last) and then by the unique
     ``key``; ``cut = floor(n * train_ratio)`` is computed in double precision
     over all rows, winners included. Adds ``position`` (1-based) and ``split``.
-    The global order is found with bucketed prefix sums, so no task sees more
-    than a bucket of rows even when one date holds a large share of them.
+    The order is found over ranges of (date, key), so no task sees more than a
+    range of rows even when one date holds a large share of them.
     Positions are computed on the (key, date) projection only and joined back
     on the key, so the full rows keep their partitioning.
     """
@@ -37,7 +37,7 @@ def chronological_split(
     )
     n = df.count()
     cut = int(float(n) * float(train_ratio))
-    placed = positions(keyed, ["_date_key", key], bucket_rows=bucket_rows).select(
+    placed = positions(keyed, ["_date_key", key], ranges=ranges).select(
         key,
         "position",
         F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")).alias("split"),

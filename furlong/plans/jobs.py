@@ -27,7 +27,7 @@ from furlong.sources import entry_files as ef
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
 from furlong.schema import ENTRY_COLUMNS, PREDICTION_COLUMNS
-from furlong.session import scratch_path
+from furlong.session import scratch_path, stored
 from furlong.streaming import jobs as sj
 
 TRAIN_RATIO = 0.7
@@ -56,11 +56,10 @@ MODELLING_COLUMNS = [c for c in ENTRY_COLUMNS if c not in ("horse_name", "source
 
 
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entries with ``position`` and ``split``; persisted because every
-    downstream job reads it more than once."""
+    """Current entries with ``position`` and ``split``; stored, as most jobs read them more than once."""
     entries = read_table(spark, data_dir, "entries").select(*MODELLING_COLUMNS)
-    cur = ent.current_entries(entries).persist()
-    return spl.chronological_split(cur, train_ratio=TRAIN_RATIO).persist()
+    cur = stored(ent.current_entries(entries), "current-entries")
+    return stored(spl.chronological_split(cur, train_ratio=TRAIN_RATIO), "split-entries")
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def model_nodes(spark: SparkSession, data_dir: str, model_id: int) -> DataFrame:
 def holdout_predictions(spark: SparkSession, data_dir: str, model_id: int = EVAL_MODEL_ID) -> DataFrame:
     """Eligible test rows scored by a model at the fixed 0.5 threshold."""
     preds = sc.prediction_frame(test_rows(spark, data_dir), model(spark, data_dir, model_id), EVAL_THRESHOLD)
-    return preds.select(*PREDICTION_COLUMNS).persist()
+    return stored(preds.select(*PREDICTION_COLUMNS), "predictions")
 
 
 # ------------------------------------------------------------ entry tables
@@ -141,12 +140,12 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does a strong losing run predict a top-three finish next time?"""
-    return lab.label_slice(lab.training_frame(train_rows(spark, data_dir)).persist())
+    return lab.label_slice(stored(lab.training_frame(train_rows(spark, data_dir)), "labelled"))
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the soft label separate next-race outcomes in every month alike?"""
-    return lab.label_drift(lab.training_frame(train_rows(spark, data_dir), keep=["prev_date"]).persist())
+    return lab.label_drift(stored(lab.training_frame(train_rows(spark, data_dir), keep=["prev_date"]), "labelled"))
 
 
 def label_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +157,7 @@ def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fld.fold_summary(fld.group_kfold(train_rows(spark, data_dir), 5), 5)
+    return fld.fold_summary(train_rows(spark, data_dir), 5)
 
 
 def fold_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from furlong.operators import study as st
 from furlong.operators import training as tr
 from furlong.plans import jobs
 from furlong.schema import PREDICTION_COLUMNS
-from furlong.session import checkpoint_root, scratch_path
+from furlong.session import checkpoint_root, scratch_path, stored
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
 
@@ -129,7 +129,7 @@ def refit_and_evaluate(spark: SparkSession, data_dir: str, trials: DataFrame, st
     _, train, test = _train_parts(spark, data_dir)
     alpha, gamma, params, _ = best_settings(trials, study_id)
     fit, n_train = fit_on_training_rows(train, alpha, gamma, params)
-    preds = sc.prediction_frame(test, fit.model, jobs.EVAL_THRESHOLD).select(*PREDICTION_COLUMNS).persist()
+    preds = stored(sc.prediction_frame(test, fit.model, jobs.EVAL_THRESHOLD).select(*PREDICTION_COLUMNS), "predictions")
     auc = met.roc_auc(preds).first()
     return FinalFit(fit, n_train, int(auc.n_pos + auc.n_neg), auc.auc, preds)
 
@@ -160,7 +160,7 @@ def analysis_report(
     threshold: float = 0.5,
 ) -> AnalysisReport:
     """Score the holdout, evaluate, explain, and write the three CSV reports."""
-    preds = sc.prediction_frame(test_rows, model, threshold).select(*PREDICTION_COLUMNS).persist()
+    preds = stored(sc.prediction_frame(test_rows, model, threshold).select(*PREDICTION_COLUMNS), "predictions")
     imp = mdl.feature_importance(nodes, model.feature_names, "gain", 30)
     bins = met.calibration_bins(preds, 10)
     dictionary = feat.fit_category_dictionary(train_rows, "sex")
@@ -217,14 +217,14 @@ def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {r.split: r for r in spl.split_counts(split).collect()}
     print("split sizes (rows, eligible rows):", {k: (v.n_rows, v.n_eligible) for k, v in counts.items()})
 
-    trials = param_search(spark, data_dir).withColumn("study_id", F.lit(1)).persist()
+    trials = stored(param_search(spark, data_dir).withColumn("study_id", F.lit(1)), "trials")
     n_trials = trials.count()
     best_cv = trials.filter(F.col("state") == "COMPLETE").agg(F.max("value")).first()[0]
     values = best_settings(trials, 1)[3]
     print("best parameters:", values)
     model = sf.fit_model(spark, sf.draw_sample(train), values, MAX_ROUNDS, PATIENCE, SEED)
     root = scratch_path(spark, "workflow")
-    nodes = tr.node_table(model).persist()
+    nodes = tr.node_table(model)
     report = analysis_report(spark, train, test, model, nodes, f"{root}/reports")
     test_auc = met.roc_auc(report.predictions).first().auc
     pkg.save_model_package(
