@@ -437,6 +437,26 @@ def calibration_bins(
     )
 
 
+def calibration_by_period(
+    df: DataFrame,
+    n_bins: int = 10,
+    date_col: str = "prev_date",
+    score: str = "pred_prob",
+    label: str = "true_label",
+    unit: str = "month",
+) -> DataFrame:
+    """:func:`calibration_bins` per calendar period, with the same bin edges in every period.
+
+    Rows without a date form one group with a NULL period.
+    """
+    binned = equal_width_bins(df, score, n_bins).withColumn(unit, F.trunc(F.col(date_col), unit))
+    return (
+        binned.groupBy(unit, "bin", "bin_left", "bin_right")
+        .agg(F.count(F.lit(1)).alias("count"), F.count_if(F.col(label) == 1).alias("positive_count"))
+        .withColumn("accuracy", F.col("positive_count") / F.col("count"))
+    )
+
+
 def score_histogram(
     df: DataFrame, n_bins: int = 50, score: str = "pred_prob", label: str = "true_label"
 ) -> DataFrame:
@@ -614,6 +634,7 @@ __all__ = [
     "calibration_edges",
     "equal_width_bins",
     "calibration_bins",
+    "calibration_by_period",
     "score_histogram",
     "exact_quantiles",
     "score_box_stats",

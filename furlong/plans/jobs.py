@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators import calibration as cal
+from furlong.operators import drift as dr
 from furlong.operators import entries as ent
 from furlong.operators import explain as ex
 from furlong.operators import features as feat
@@ -56,10 +58,10 @@ MODELLING_COLUMNS = [c for c in ENTRY_COLUMNS if c not in ("horse_name", "source
 
 
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entries with ``position`` and ``split``; stored, as most jobs read them more than once."""
+    """Current entries, stored as the split reads them more than once, with ``position`` and ``split``."""
     entries = read_table(spark, data_dir, "entries").select(*MODELLING_COLUMNS)
     cur = stored(ent.current_entries(entries), "current-entries")
-    return stored(spl.chronological_split(cur, train_ratio=TRAIN_RATIO), "split-entries")
+    return spl.chronological_split(cur, train_ratio=TRAIN_RATIO)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +225,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.calibration_bins(holdout_predictions(spark, data_dir), 10)
 
 
+def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do equal scores mean equal chances in every month?"""
+    return met.calibration_by_period(holdout_predictions(spark, data_dir), 10)
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.score_histogram(holdout_predictions(spark, data_dir), 50)
 
@@ -310,6 +317,21 @@ def card_top3_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrated_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of upcoming runners as top-three probabilities, learned from the holdout's outcomes."""
+    m = model(spark, data_dir, CARD_MODEL_ID)
+    known = sc.raw_score(test_rows(spark, data_dir), m).select("raw", "next_top3")
+    cards = sc.raw_score(ent.eligible_rows(read_table(spark, data_dir, "upcoming_entries")), m)
+    scored = sc.prob_and_label(cards, m.prob_threshold)
+    return cal.calibrate(scored, known).select("entry_id", "card_race_id", "horse_id", "pred_prob", "top3_prob")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the upcoming cards look like the rows that models are fitted on?"""
+    m = model(spark, data_dir, CARD_MODEL_ID)
+    cards = ent.eligible_rows(read_table(spark, data_dir, "upcoming_entries"))
+    return dr.feature_drift(train_rows(spark, data_dir), cards, m.feature_names, m.cat_cols)
+
 
 def card_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runners of each upcoming card the model picks, and how far apart it scores them."""
@@ -374,6 +396,15 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def delivery_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the lines of delivered files with model 2's package: typed, quarantined and scored tables."""
+    root = scratch_path(spark, "scored_deliveries")
+    entries_path, _ = ef.ingest_entry_files(read_table(spark, data_dir, "entry_files"), root)
+    lines = spark.read.parquet(entries_path).select(*ef.TYPED_COLUMNS)
+    sc.batch_predict(lines, model(spark, data_dir, CARD_MODEL_ID)).write.parquet(f"{root}/scored")
+    return spark.read.parquet(f"{root}/scored")
+
+
 def predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the holdout predictions report and return the file read back."""
     path = rep.write_predictions_csv(holdout_predictions(spark, data_dir), scratch_path(spark, "predictions_csv"))
@@ -387,8 +418,8 @@ def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir, EVAL_MODEL_ID)
     imp = mdl.feature_importance(model_nodes(spark, data_dir, EVAL_MODEL_ID), m.feature_names, "gain", 30)
     rep.write_bom_csv(imp.orderBy("position").select("feature", "importance"), f"{root}/feature_importance", True)
-    cal = rep.calibration_report(met.calibration_bins(holdout_predictions(spark, data_dir), 10))
-    rep.write_bom_csv(cal, f"{root}/calibration", True)
+    bins = rep.calibration_report(met.calibration_bins(holdout_predictions(spark, data_dir), 10))
+    rep.write_bom_csv(bins, f"{root}/calibration", True)
     counts = []
     for name in ("feature_importance", "calibration"):
         n = spark.read.option("header", True).csv(f"{root}/{name}").count()
@@ -443,6 +474,11 @@ def global_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.global_shap(ex.tree_shap(rows, m), 20)
 
 
+def shap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the model lean on different features over time?"""
+    return ex.shap_by_month(train_rows(spark, data_dir), model(spark, data_dir, EVAL_MODEL_ID))
+
+
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, m = _shap_inputs(spark, data_dir)
     return ex.shap_dependence(rows, m, "body_weight", "weight_change", 5000).select(
