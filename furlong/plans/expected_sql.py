@@ -318,7 +318,7 @@ RACE_PICK_HITS_SQL = (
     "WITH RECURSIVE "
     + _PREDICTIONS
     + """,
-raced AS (SELECT * FROM predictions WHERE race_id IS NOT NULL),
+raced AS (SELECT * FROM predictions WHERE race_id <> 1900010100000000),
 picks AS (
   SELECT race_id, true_label, ROW_NUMBER() OVER (PARTITION BY race_id ORDER BY pred_prob DESC, entry_id) AS pick
   FROM raced

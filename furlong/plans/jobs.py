@@ -28,7 +28,7 @@ from furlong.operators import study as st
 from furlong.sources import entry_files as ef
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
-from furlong.schema import ENTRY_COLUMNS, PREDICTION_COLUMNS
+from furlong.schema import ENTRY_COLUMNS, FEED_DEFAULT_RACE_ID, PREDICTION_COLUMNS
 from furlong.session import scratch_path, stored
 from furlong.streaming import jobs as sj
 
@@ -246,7 +246,9 @@ def top_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_pick_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the runners that met in a previous race, how often do the three highest-scored finish their next races in the top three?"""
-    return met.pick_hit_rates(holdout_predictions(spark, data_dir))
+    preds = holdout_predictions(spark, data_dir)
+    # Runners under the feed's default id never met: it stands for many lost race ids.
+    return met.pick_hit_rates(preds.filter(F.col("race_id") != FEED_DEFAULT_RACE_ID))
 
 
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
