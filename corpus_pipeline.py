@@ -16,9 +16,12 @@ from furlong.llm.tables import drop_listed, read_table, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language: no text, or no letter in it."""
+    """Drop documents without text in any language: no text, or no letter in it.
+
+    Without labelled texts to learn from, no language is known, and all others stay.
+    """
     languages = language_id.predict_language(docs, language_id.learn_languages(docs))
-    return drop_listed(docs, stored(languages.filter("lang_pred = 'und'").select("doc_id"), "no-language"), "doc_id")
+    return drop_listed(docs, stored(languages.filter("not has_letter").select("doc_id"), "no-language"), "doc_id")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

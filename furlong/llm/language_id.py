@@ -206,20 +206,22 @@ def _classify(trees):
                 scores[rows] = 1 / odds.sum(1)
                 for row, lang in zip(rows.tolist(), best.tolist()):
                     names[row] = known.languages[lang]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(has_letter)], ["doc_id", "lang_pred", "score", "has_letter"]
+            )
 
     return classify
 
 
 def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
+    """The language of every whole text: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``has_letter``.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every text if
-    ``trees`` is None. Of equally short codes, the first language by name wins. Repeated
+    ``trees`` is None; ``has_letter`` tells these apart. Of equally short codes, the first language by name wins. Repeated
     rows and rows without an id are scored like others; other columns are not read.
     """
     prepare_workers(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(trees)
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
-        _classify(model), "doc_id long, lang_pred string, score double"
+        _classify(model), "doc_id long, lang_pred string, score double, has_letter boolean"
     )
