@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder), where ``docs`` has the columns of ``documents``,
 and returns what it keeps; the last returns packed pieces. ``run`` writes every stage's
 result as Parquet in the shared scratch folder and reads it again for the next.
+
+Ids may repeat or be missing, so the stages decide by a number of their own for each row,
+``row_number``, which the first stage adds.
 """
 
 from __future__ import annotations
@@ -10,35 +13,59 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furlong.llm import decontamination, exact_dedup, language_id, packing, shingle_join
 from furlong.llm.tables import drop_listed, read_table, stored
 
+ROW = "row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, in the order of their ids; rows without an id come last.
+
+    The numbers are stored, as they could differ each time they are computed.
+    """
+    if ROW in docs.columns:
+        return docs
+    # Where a row stands in its table spreads rows with the same id, or none, over the ranges.
+    placed = docs.withColumn("__place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "__place").drop("__place")
+    return stored(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows whose numbers ``found`` has as ``doc_id``."""
+    return drop_listed(docs, stored(found.select(F.col("doc_id").alias(ROW)), name), ROW)
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text in any language: no text, or no letter in it.
 
     Without labelled texts to learn from, no language is known, and all others stay.
     """
-    languages = language_id.predict_language(docs, language_id.learn_languages(docs))
-    return drop_listed(docs, stored(languages.filter("not has_letter").select("doc_id"), "no-language"), "doc_id")
+    docs = numbered(docs)
+    languages = language_id.predict_language(docs, language_id.learn_languages(docs), id_col=ROW)
+    return without(docs, languages.filter("not has_letter"), "no-language")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that is equal but for white space."""
-    return drop_listed(docs, stored(exact_dedup.exact_duplicates(docs).filter("not kept").select("doc_id"), "copies"), "doc_id")
+    docs = numbered(docs)
+    return without(docs, exact_dedup.exact_duplicates(docs, id_col=ROW).filter("not kept"), "copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    similar = shingle_join.similar_documents(docs)
-    return drop_listed(docs, stored(similar.filter("doc_id != component_id").select("doc_id"), "near-copies"), "doc_id")
+    docs = numbered(docs)
+    return without(docs, shingle_join.similar_documents(docs, id_col=ROW).filter("doc_id != component_id"), "near-copies")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the table ``benchmark``."""
-    leaks = decontamination.find_benchmark_items(docs, read_table(spark, folder, "benchmark"))
-    return drop_listed(docs, stored(leaks.select("doc_id"), "benchmark-leaks"), "doc_id")
+    docs = numbered(docs)
+    leaks = decontamination.find_benchmark_items(docs, read_table(spark, folder, "benchmark"), id_col=ROW)
+    return without(docs, leaks, "benchmark-leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,3 +14,25 @@ def table(spark, rows):
 def test_documents_stay_when_no_language_can_be_learned(spark):
     docs = table(spark, [(1, "plain words"), (2, None), (3, "12 !?"), (4, "простые слова"), (5, "")])
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_repeated_rows_and_missing_ids_pass_all_stages_once(spark, tmp_path):
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in ("amber", "birch", "cedar", "delta", "ember")]
+    item = " ".join(f"question{i}" for i in range(12))
+    rows = [
+        (1, words[0]), (1, words[0]),  # delivered twice
+        (None, words[1]), (None, words[1]), (None, words[1] + " more"),  # copies and a near copy without ids
+        (2, words[2]), (2, f"{words[3]} {item}"), (2, "12 !?"),  # one id, three texts: one clean, one with the item, one without letters
+        (None, f"{words[4]} {item}"), (None, None),
+    ]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        left.append(docs.count())
+    assert left == [8, 6, 5, 3]
+    assert {(r["doc_id"], r["text"].split()[0]) for r in docs.collect()} == {(1, "amber0"), (None, "birch0"), (2, "cedar0")}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] or 0 for r in pieces if r["start"] == 0) == [0, 1, 2]
