@@ -18,13 +18,23 @@ from pyspark.sql import functions as F
 
 from furlong.llm.tables import prepare_workers
 
-MIN_WORDS = 5
+EDITED_WORDS = 5  # shorter items are searched without edits
 ITEMS_AT_ONCE = 5000  # items whose pieces are broadcast and searched together
-WORDS = re.compile(r"[^\W_]+")
+# Letters, marks and digits of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u1000-\u1049\u1050-\u109d\ua9e0-\ua9fe\uaa60-\uaa7f\u1780-\u17d3\u17d7\u17dc-\u17e9"
+    "\u3005-\u3007\u3041-\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af"
+)
+SPACED_WORDS = re.compile(r"[^\W_]+")
+WORDS = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
+    """Runs of letters and digits in lower case; in scripts without spaces between words, each character."""
+    text = (text or "").lower()
+    return (SPACED_WORDS if text.isascii() or not ANY_UNSPACED.search(text) else WORDS).findall(text)
 
 
 def closest(pattern: list[str], text: list[str]) -> int:
@@ -53,7 +63,7 @@ class PieceFinder:
         import ahocorasick
 
         self.items = items
-        self.budgets = [int(edit_share * len(words)) for _, words in items]
+        self.budgets = [int(edit_share * len(words)) if len(words) >= EDITED_WORDS else 0 for _, words in items]
         pieces: dict[str, list[tuple[int, int, int]]] = {}
         for number, (_, words) in enumerate(items):
             cuts = np.linspace(0, len(words), self.budgets[number] + 2).astype(int).tolist()
@@ -106,8 +116,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
 
     An item (``item_id``, ``text``) is contained if some stretch of the document differs from it
     in at most ``edit_share`` of the item's words, rounded down; ``n_edits`` is the fewest found.
-    Case and everything between words do not matter. Items under five words, or without text,
-    are not searched; with no items left the result is empty. Null texts contain nothing. A
+    Case and everything between words do not matter. In scripts without spaces between words,
+    such as Chinese, Japanese and Thai, each character counts as a word. Items under five words
+    are found without edits only. Items without words are not searched; with no items left the
+    result is empty. Null texts contain nothing. A
     repeated document or item repeats its rows. Other columns are not read. Benchmarks of any
     size are searched in blocks of items.
     """
@@ -117,7 +129,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     found = None
     for block in range(blocks):
         part = benchmark.select(F.col("item_id").cast("long"), "text").filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        items = [(r["item_id"], w) for r in part.collect() if len(w := words_of(r["text"])) >= MIN_WORDS]
+        items = [(r["item_id"], w) for r in part.collect() if (w := words_of(r["text"]))]
         shared = docs.sparkSession.sparkContext.broadcast(items)
         hits = source.mapInArrow(_search(shared, edit_share), "doc_id long, item_id long, n_edits long, n_words long")
         found = hits if found is None else found.unionByName(hits)

@@ -73,6 +73,15 @@ def test_every_item_within_its_budget_is_found():
     assert finder.find(None) == {} and finder.find("") == {}
 
 
+def test_short_items_and_items_without_spaces_are_found():
+    texts = ["水的沸点是多少摄氏度？", "ประเทศไทยมีกี่จังหวัด", "富士山の高さは何メートルですか。", "Who wrote Hamlet?"]
+    finder = decontamination.PieceFinder([(i, decontamination.words_of(t)) for i, t in enumerate(texts)], 0.2)
+    assert finder.find(f"问题：{texts[0]}答案是一百。") == {0: 0}
+    assert finder.find(texts[0].replace("多少", "几")) == {0: 2}
+    assert finder.find(f"คำถาม{texts[1]}ครับ") == {1: 0} and finder.find(f"次の問い「{texts[2]}」に答える") == {2: 0}
+    assert finder.find("So, who wrote 'Hamlet'? He did.") == {3: 0} and finder.find("Who wrote Macbeth?") == {}
+
+
 def test_links_equal_brute_force():
     r = np.random.default_rng(8)
     base = r.integers(0, 1 << 60, 60).astype(np.uint64)
