@@ -2,7 +2,8 @@
 
 The first pass decides blocks by where they stand, and by length, link density and the
 share of stop words. Short blocks, and those between the limits, stay open. The second pass
-gives these the label of their nearest decided neighbours.
+gives these the label of their nearest decided neighbours. A page that has few known stop
+words as a whole is in another language, or dense throughout: there, length and links decide.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ TAG = re.compile(r"""<(?:!--(?:.*?--!?>|.*\Z)|(/?)([a-zA-Z][^\s/>]*+)([^'">]*+(?
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 LETTERS = re.compile(r"[^\W\d_]+")
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")  # Japanese, Chinese and Korean: one character says as much as three letters
 
 LONG, SHORT = 200, 70  # characters
 FEW_STOPS, MANY_STOPS = 0.15, 0.25
@@ -126,7 +128,24 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
     return out
 
 
-def first_label(text: str, linked: float, block: Block) -> bool | None:
+def stop_share(text: str) -> float:
+    words = LETTERS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def dense_label(blocks: list[tuple[str, float, Block]]) -> bool | None:
+    """The label of a page's long blocks with few stop words outside <article> and <main>.
+
+    They do not belong to a page that marks its article. Elsewhere they do if the whole page
+    has few stop words, and stay open if it has many.
+    """
+    plain = [(text, block) for text, linked, block in blocks if not block.noise and linked <= LINKED]
+    if any(block.main for _, block in plain):
+        return False
+    return True if stop_share(" ".join(text for text, _ in plain)) < FEW_STOPS else None
+
+
+def first_label(text: str, linked: float, block: Block, dense: bool | None) -> bool | None:
     """Whether a block belongs to the main text, or None while that is open."""
     if block.noise:
         return False
@@ -134,19 +153,21 @@ def first_label(text: str, linked: float, block: Block) -> bool | None:
         return True if linked <= LINKED else None
     if linked > LINKED or "©" in text[:200]:
         return False
-    if len(text) < SHORT:
+    if len(text) < SHORT and (not dense or len(text) + 2 * len(WIDE.findall(text)) < SHORT):
         return None
-    words = LETTERS.findall(text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    stops = stop_share(text)
     if stops >= MANY_STOPS or (stops >= FEW_STOPS and len(text) >= LONG):
         return True
-    return None if stops >= FEW_STOPS else False
+    return None if stops >= FEW_STOPS and not dense else dense
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the main text in page order, joined by line ends."""
     blocks = blocks_of(html or "")
-    labels = [first_label(*b) for b in blocks]
+    dense = dense_label(blocks)
+    labels = [first_label(*b, dense) for b in blocks]
+    if dense is None and True not in labels:  # only short notes around the main text hold stop words
+        labels = [first_label(*b, True) for b in blocks]
     before, last = [], (len(blocks) + 1, False)
     for i, label in enumerate(labels):
         last = (i, label) if label is not None else last

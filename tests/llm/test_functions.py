@@ -138,6 +138,27 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<!-- never closed <p>x") == ""
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Вчера в городе открылась новая библиотека, и жители смогли впервые увидеть её просторные залы.",
+        "Wczoraj w mieście otwarto nową bibliotekę, a mieszkańcy mogli po raz pierwszy zobaczyć jej przestronne sale.",
+        "Dün şehirde yeni bir kütüphane açıldı ve halk ilk kez geniş salonlarını görme fırsatı buldu.",
+        "昨天市里新开了一座图书馆，居民们第一次看到了宽敞明亮的阅览大厅。",
+        "Boiling points: ethanol 78 C, methanol 65 C, acetone 56 C, benzene 80 C, toluene 111 C, hexane 69 C.",
+    ],
+)
+def test_main_text_without_article_or_known_stop_words(text):
+    page = f"<body><div class=menu>Menu</div><div><h1>1</h1><p>{text}</p><p>{text}</p></div><p><a href=/>{text}</a></p><footer>{text}</footer></body>"
+    assert main_text.main_text(page) == f"1\n{text}\n{text}"
+
+
+def test_dense_block_between_prose_is_kept():
+    prose = "This is what we have to say about it, and it is as long as the other one that you can read on this page."
+    table = "Ethanol 78 C, methanol 65 C, acetone 56 C, benzene 80 C, toluene 111 C, hexane 69 C."
+    assert main_text.main_text(f"<div><p>{prose}</p><p>{table}</p><p>{prose}</p></div>") == f"{prose}\n{table}\n{prose}"
+
+
 def test_disguised_words_are_restored():
     counts = np.full((27, 27, 27), 0.05)
     for word in ["window", "green", "letter"] * 50:
