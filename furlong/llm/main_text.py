@@ -42,14 +42,14 @@ EMPTY = {*"area base br col embed hr img input link meta param source track wbr"
 MAIN = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Names of classes, ids and roles that mark what is not the article.
+# Names of classes, ids and roles that mark what is not the article. Names of topics, as in category-social-media, do not.
 NOISE = re.compile(
-    r"(?!has-|with-|no-)(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|"
+    r"(?!(?:has|with|no|category|tag|topic)-)(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|"
     r"comments?|replies|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|"
     r"related|recommended|pagination|pager|widget|copyright|complementary|contentinfo|form|dialog)(?:[-_].*)?",
     re.I,
 )
-HEADER_NAME = re.compile(r"(?:.*[-_])?header(?:[-_].*)?", re.I)
+HEADER_NAME = re.compile(r"(?!(?:category|tag|topic)-)(?:.*[-_])?header(?:[-_].*)?", re.I)
 TAG = re.compile(r"""<(?:!--(?:.*?--!?>|.*\Z)|(/?)([a-zA-Z][^\s/>]*+)([^'">]*+(?:"[^"]*+"[^'">]*+|'[^']*+'[^'">]*+)*+)>|[!?/][^>]*+>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -62,19 +62,40 @@ LINKED = 0.35
 
 
 class Block:
-    __slots__ = ("parts", "linked", "tag", "main", "noise")
+    """``around`` numbers the elements around the block whose names mark noise."""
 
-    def __init__(self, tag: str, main: bool, noise: bool):
+    __slots__ = ("parts", "linked", "tag", "main", "noise", "around", "article")
+
+    def __init__(self, tag: str, main: bool, noise: bool, around: tuple[int, ...], article: int):
         self.parts: list[str] = []
         self.linked = 0
-        self.tag, self.main, self.noise = tag, main, noise
+        self.tag, self.main, self.noise, self.around, self.article = tag, main, noise, around, article
+
+
+def wrappers(articles: list[tuple[int, ...]], mains: list[tuple[int, ...]], blocks: list[tuple[str, float, Block]]) -> set[int]:
+    """Elements with names of noise that only wrap the page's article or <main>.
+
+    Comments and teasers can be articles too, so the first one of some length counts, or else the longest.
+    """
+    sizes = [0] * len(articles)
+    for text, _, block in blocks:
+        if block.article >= 0 and not block.noise:
+            sizes[block.article] += len(text)
+    found = {n for around in mains for n in around}
+    if articles:
+        found.update(articles[next((i for i, size in enumerate(sizes) if size >= LONG), sizes.index(max(sizes)))])
+    return found
 
 
 def blocks_of(html: str) -> list[tuple[str, float, Block]]:
     """Text, share of it inside links, and place of each block that has text."""
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, inside the article, inside noise
-    block = Block("", False, False)
+    # Tag, inside the article, inside noise, elements around with names of noise, number of the outermost <article>.
+    open_tags: list[tuple[str, bool, bool, tuple[int, ...], int]] = [("", False, False, (), -1)]
+    block = Block("", False, False, (), -1)
     blocks = [block]
+    articles: list[tuple[int, ...]] = []
+    mains: list[tuple[int, ...]] = []
+    named = 0
     links = 0
     at = 0
 
@@ -108,16 +129,25 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
         else:
             if open_tags[-1][0] == "p" and tag not in INLINE:
                 open_tags.pop()
-            _, main, noise = open_tags[-1]
+            _, main, noise, around, article = open_tags[-1]
             main = main or tag in MAIN
+            if tag == "main":
+                mains.append(around)
+            outermost = tag == "article" and article < 0
+            if outermost:
+                article = len(articles)
+                articles.append(around)
             if tag not in ("html", "body", "main"):
                 names = [n for found in NAMES.findall(m[3]) for n in found.strip("\"'").split()] if m[3] else []
-                noise = noise or (tag in AROUND and not (tag == "header" and main)) or any(map(NOISE.fullmatch, names)) or (not main and any(map(HEADER_NAME.fullmatch, names))) or bool(m[3] and HIDDEN.search(m[3]))
+                noise = noise or (tag in AROUND and not (tag == "header" and main)) or bool(m[3] and HIDDEN.search(m[3]))
+                if not outermost and (any(map(NOISE.fullmatch, names)) or (not main and any(map(HEADER_NAME.fullmatch, names)))):
+                    named += 1
+                    around = (*around, named)
             if tag not in EMPTY:
-                open_tags.append((tag, main, noise))
-        _, main, noise = open_tags[-1]
-        if tag not in INLINE or noise != block.noise:
-            block = Block("" if closing else tag, main, noise)
+                open_tags.append((tag, main, noise, around, article))
+        _, main, noise, around, article = open_tags[-1]
+        if tag not in INLINE or (noise, around) != (block.noise, block.around):
+            block = Block("" if closing else tag, main, noise, around, article)
             blocks.append(block)
     put(html[at:])
     out = []
@@ -125,6 +155,9 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
         text = " ".join(unescape("".join(b.parts)).split()) if b.parts else ""
         if text:
             out.append((text, b.linked / max(1, len(text.replace(" ", ""))), b))
+    harmless = wrappers(articles, mains, out)
+    for _, _, b in out:
+        b.noise = b.noise or not harmless.issuperset(b.around)
     return out
 
 

@@ -159,6 +159,21 @@ def test_dense_block_between_prose_is_kept():
     assert main_text.main_text(f"<div><p>{prose}</p><p>{table}</p><p>{prose}</p></div>") == f"{prose}\n{table}\n{prose}"
 
 
+@pytest.mark.parametrize("name", ["post category-social-media", "tag-search", "tag-login", "comments-open"])
+def test_names_of_an_article_do_not_hide_it(name):
+    assert main_text.main_text(f"<body><article class='{name}'><p>One</p><div class='{name.replace('comments-open', 'x')}'>Two</div></article></body>") == "One\nTwo"
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    comments = f"<div id=comments><article class=comment><p>{'I like it. ' * 50}</p></article></div>"
+    for inner in ("<article><p>{}</p></article>", "<article><p>{} <span class=share>Share</span></p></article>", "<main><p>{}</p></main>", "<main><div class=has-sidebar><article><p>{}</p></article></div></main>"):
+        text = ("The text of the page. " * 15).strip()
+        page = f"<div class=layout-sidebar-right>{inner.format(text)}<div class=sidebar><p>More</p></div>{comments}</div>"
+        found = main_text.main_text(page)
+        assert found.startswith(text) and "More" not in found and "Share" not in found
+        assert "<article" not in inner or found == text
+
+
 def test_disguised_words_are_restored():
     counts = np.full((27, 27, 27), 0.05)
     for word in ["window", "green", "letter"] * 50:
