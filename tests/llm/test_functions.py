@@ -131,6 +131,32 @@ def test_notices_are_found_when_edited():
     assert finder.find(filler.encode()) == [] and finder.find(None) == []
 
 
+def test_similar_licenses_and_versions_are_told_apart():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.8)
+    filler = " ".join(f"word{i}" for i in range(300))
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+        " published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        gnu.format("General", "2"): "GPL-2.0 (header)",
+        gnu.format("General", "3"): "GPL-3.0 (header)",
+        gnu.format("Lesser General", "2.1"): "LGPL-2.1 (header)",
+        gnu.format("Lesser General", "3"): "LGPL-3.0 (header)",
+        gnu.format("Affero General", "3"): "AGPL-3.0 (header)",
+        "It is licensed under the GNU General Public License version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Distributed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Licensed under the ISC License": "ISC",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0 (header)",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "The author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+    }
+    for text, name in texts.items():
+        assert [n for n, _, _ in finder.find(f"{filler} {text} {filler}".encode())] == [name]
+    assert finder.find(gnu.format("General", "1").encode()) == []
+
+
 def test_main_text():
     page = """<body><nav><a href=/>Home</a></nav><div class="ad">Buy the best of all of the things that we have for you today.</div>
     <article><h1>A &amp; B</h1><p>One<br>two&nbsp; three<p>Four <script>"</p>"</script>five</p><div class="comments"><p>I like it</p></div></article><footer>(c)</footer>"""
