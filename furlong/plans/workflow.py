@@ -72,27 +72,30 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.node_table(fit.model)
 
 
+def score_folds(
+    spark: SparkSession, folds: DataFrame, sample: sf.Sample, values: dict[str, float], n_splits: int, max_rounds: int, patience: int
+) -> list[srch.FoldResult]:
+    """Fit on the sampled rows outside each fold; the AUC is that of all rows of the fold.
+
+    ``n_train`` counts the rows fitted on and ``n_valid`` the rows scored.
+    """
+    models = sf.fit_fold_models(spark, sample, list(range(n_splits)), values, max_rounds, patience, SEED)
+    labelled = sample.labels(values["alpha"], values["gamma"]) > 0
+    results = []
+    for f, model in sorted(models.items()):
+        found = met.roc_auc(sc.raw_score(folds.filter(F.col("fold") == f), model), "raw", "next_top3").first()
+        n_train = int((labelled & (sample.fold != f)).sum())
+        auc = float("nan") if found.auc is None else found.auc
+        results.append(srch.FoldResult(f, n_train, found.n_pos + found.n_neg, model.num_trees, auc, []))
+    return results
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped five-fold cross-validated AUC for alpha 3, gamma 0.3, learning rate 0.05."""
     _, train, _ = _train_parts(spark, data_dir)
-    folds = fld.group_kfold(train, N_SPLITS)
-    sizes = {
-        r.fold: r
-        for r in srch.folded_training_rows(train, folds, 3.0, 0.3)
-        .groupBy("fold")
-        .agg(F.count("*").alias("rows"), F.count("y_soft").alias("labelled"))
-        .collect()
-    }
+    folds = stored(fld.group_kfold(train, N_SPLITS), "folds")
     values = {"alpha": 3.0, "gamma": 0.3, "learning_rate": 0.05}
-    curves = sf.fit_folds(
-        spark, sf.draw_sample(train, folds), [(0, f, values) for f in range(N_SPLITS)], MAX_ROUNDS, PATIENCE, SEED
-    )
-    results = []
-    for f in range(N_SPLITS):
-        best, auc, _, _ = tr.best_round(curves[0, f], PATIENCE)
-        n_train = sum(r.labelled for fold, r in sizes.items() if fold != f)
-        results.append(srch.FoldResult(f, n_train, sizes[f].rows, best, auc, curves[0, f]))
-    return srch.cv_table(spark, results)
+    return srch.cv_table(spark, score_folds(spark, folds, sf.draw_sample(train, folds), values, N_SPLITS, MAX_ROUNDS, PATIENCE))
 
 
 def param_search(spark: SparkSession, data_dir: str) -> DataFrame:
