@@ -19,7 +19,10 @@ from furlong.llm import (
     main_text,
     packing,
     personal_data,
+    ranked_search,
     shingle_join,
+    token_alignment,
+    token_counts,
     toxicity,
     warc,
 )
@@ -39,9 +42,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict_language(docs, trees).select("doc_id", (fold_of(5) == 0).alias("held_out"), "lang_pred", "score")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Path of a tokenizer file in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def packed_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document's tokens lies in training sequences of 2048 tokens."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer_path or tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), path)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
@@ -91,3 +99,26 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the pattern matches, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document, and how common their links are."""
+    aligned = token_alignment.align_tokens(
+        read_table(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+        tokenizer_file("piece_bpe_32k.model", tokenizer_dir),
+    )
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence of 2048 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from furlong.llm.pretokens import Remembered, WordModel
 from furlong.llm.tables import prepare_workers
 
-CACHED_WORDS = 400_000
 PACKED_TOKENS = 1 << 22  # pieces held in memory and packed together, in tokens
 
 _encoders: dict[int, WordEncoder] = {}
@@ -81,29 +81,15 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = {t.content[:2] for t in self.tokenizer.get_added_tokens_decoder().values()} | set("\x1c\x1d\x1e\x1f")
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.model = WordModel(tokenizer_json)
+        self.words = Remembered(self.model.ids)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = self.words
         for text in texts:
-            if any(s in text for s in self.special):
-                yield self._encode([text])[0]
-                continue
-            split = text.split()
-            new = list({w for w in split if w not in words})
-            if new:
-                if len(words) > CACHED_WORDS:
-                    words.clear()
-                    new = list(set(split))
-                words.update(zip(new, self._encode(new)))
-            yield b"".join([words[w] for w in split])
+            if self.model.is_special(text):
+                yield self.model.text_ids(text)
+            else:
+                yield b"".join(map(self.words.__getitem__, text.split()))
 
 
 def _packer(tokenizer_json, capacity: int, end_id: int):

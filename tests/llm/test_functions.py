@@ -37,7 +37,7 @@ def test_words_encode_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = packing.WordEncoder(f.read())
     texts = ["It's a test, don't!  12.5", "", " \n", "<|endoftext|> x", "a\x1cb c", "İ é éa 中文 ½²", "ΑΣ. Σ!"]
-    expected = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    expected = [np.array(encoder.model.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert list(encoder.encode(texts)) == expected
 
 
