@@ -11,11 +11,14 @@ and a 100-trial search.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators import boosting as bst
+from furlong.operators import entries as ent
 from furlong.operators import explain as ex
 from furlong.operators import features as feat
 from furlong.operators import folds as fld
@@ -28,6 +31,7 @@ from furlong.operators import search as srch
 from furlong.operators import splits as spl
 from furlong.operators import study as st
 from furlong.operators import training as tr
+from furlong.operators import walk_forward as wf
 from furlong.plans import jobs
 from furlong.schema import PREDICTION_COLUMNS
 from furlong.session import checkpoint_root, scratch_path, stored
@@ -72,6 +76,38 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.node_table(fit.model)
 
 
+def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model would have done in use: each year scored by a model fitted on the years before."""
+    rows = stored(ent.eligible_rows(ent.current_entries(jobs.read_table(spark, data_dir, "entries").select(*jobs.MODELLING_COLUMNS))), "eligible")
+    years, _, _ = wf.walk_forward(rows, tr.TreeParams(learning_rate=0.05), MAX_ROUNDS, PATIENCE, SEED)
+    return years.select("year", "n_train", "n_valid", "n_test", "num_trees", "auc")
+
+
+def continue_model(
+    train_rows: DataFrame, model: sc.TreeModel, max_trees: int = MAX_ROUNDS, patience: int = PATIENCE, seed: int = SEED, folder: str | None = None
+) -> sc.TreeModel:
+    """``model`` with further trees, fitted to what its scores leave of the soft label of ``train_rows``.
+
+    Stops as :func:`fit_on_training_rows` does, the model as it stands being the first round to
+    beat. Its own trees stay as they are; new ones are numbered on from the highest of them.
+    """
+    frame = stored(sc.raw_score(lab.training_frame(train_rows, 3.0, 0.3), model, "saved_score"), "scored-training-rows")
+    room = max(0, max_trees - model.num_trees)
+    if not room or frame.isEmpty():
+        return model
+    numeric = [c for c in model.feature_names if c not in model.cat_cols]
+    params = tr.TreeParams(learning_rate=0.05)
+    added = bst.fit_forests(frame, ["y_soft"], ["next_top3"], params, numeric, model.cat_cols, room, patience, seed, folder, "saved_score")[0]
+    nodes = added.nodes.assign(tree_id=added.nodes["tree_id"] + int(model.nodes["tree_id"].max()) + 1)
+    return replace(model, nodes=pd.concat([model.nodes, nodes], ignore_index=True) if len(nodes) else model.nodes)
+
+
+def model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model 1 continued on the training rows, as a node table."""
+    _, train, _ = _train_parts(spark, data_dir)
+    return tr.node_table(continue_model(train, jobs.model(spark, data_dir, jobs.EVAL_MODEL_ID)))
+
+
 def score_folds(
     spark: SparkSession, folds: DataFrame, sample: sf.Sample, values: dict[str, float], n_splits: int, max_rounds: int, patience: int
 ) -> list[srch.FoldResult]:
