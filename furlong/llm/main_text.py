@@ -9,6 +9,7 @@ words as a whole is in another language, or dense throughout: there, length and
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,11 +33,12 @@ STOP_WORDS = frozenset(
     aan dat deze dit door een geen haar het hij hoe ik jij maar meer naar niet nog ook op te tot uit van voor waar wat wel werd ze zijn zo
     """.split()
 )
-SKIPPED = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "object", "select", "button", "math", "xmp", "noembed", "noframes"}
+SKIPPED = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "object", "select", "button", "annotation", "annotation-xml", "xmp", "noembed", "noframes"}
 AROUND = {"nav", "footer", "aside", "form", "dialog", "menu", "header", "head", "fieldset"}
 INLINE = {
     *"a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output picture progress q rp rt ruby s".split(),
     *"samp small source span strike strong sub sup time track tt u var wbr link meta base".split(),
+    *"math semantics mfrac mi mn mo mover mrow mspace msqrt mstyle msub msubsup msup mtext munder".split(),
 }
 EMPTY = {*"area base br col embed hr img input link meta param source track wbr".split()}
 MAIN = {"article", "main"}
@@ -49,6 +51,7 @@ NOISE = re.compile(
     r"related|recommended|pagination|pager|widget|copyright|complementary|contentinfo|form|dialog)(?:[-_].*)?",
     re.I,
 )
+REMARKS = re.compile(r"(?:.*[-_])?(?:comments?|replies|disqus)(?:[-_].*)?", re.I)
 HEADER_NAME = re.compile(r"(?!(?:category|tag|topic)-)(?:.*[-_])?header(?:[-_].*)?", re.I)
 TAG = re.compile(r"""<(?:!--(?:.*?--!?>|.*\Z)|(/?)([a-zA-Z][^\s/>]*+)([^'">]*+(?:"[^"]*+"[^'">]*+|'[^']*+'[^'">]*+)*+)>|[!?/][^>]*+>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -87,6 +90,19 @@ def wrappers(articles: list[tuple[int, ...]], mains: list[tuple[int, ...]], bloc
     return found
 
 
+def bodies(remarks: set[int], blocks: list[tuple[str, float, Block]]) -> set[int]:
+    """Elements inside an article or <main> with names of noise that hold most of its text.
+
+    A long-form article is no form. Comments stay comments, however long.
+    """
+    total, inside = 0, Counter()
+    for text, _, block in blocks:
+        if block.main and not block.noise and remarks.isdisjoint(block.around):
+            total += len(text)
+            inside.update(dict.fromkeys(block.around, len(text)))
+    return {n for n, size in inside.items() if 2 * size > total}
+
+
 def blocks_of(html: str) -> list[tuple[str, float, Block]]:
     """Text, share of it inside links, and place of each block that has text."""
     # Tag, inside the article, inside noise, elements around with names of noise, number of the outermost <article>.
@@ -95,6 +111,7 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
     blocks = [block]
     articles: list[tuple[int, ...]] = []
     mains: list[tuple[int, ...]] = []
+    remarks: set[int] = set()
     named = 0
     links = 0
     at = 0
@@ -143,6 +160,8 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
                 if not outermost and (any(map(NOISE.fullmatch, names)) or (not main and any(map(HEADER_NAME.fullmatch, names)))):
                     named += 1
                     around = (*around, named)
+                    if any(map(REMARKS.fullmatch, names)):
+                        remarks.add(named)
             if tag not in EMPTY:
                 open_tags.append((tag, main, noise, around, article))
         _, main, noise, around, article = open_tags[-1]
@@ -155,7 +174,7 @@ def blocks_of(html: str) -> list[tuple[str, float, Block]]:
         text = " ".join(unescape("".join(b.parts)).split()) if b.parts else ""
         if text:
             out.append((text, b.linked / max(1, len(text.replace(" ", ""))), b))
-    harmless = wrappers(articles, mains, out)
+    harmless = wrappers(articles, mains, out) | bodies(remarks, out)
     for _, _, b in out:
         b.noise = b.noise or not harmless.issuperset(b.around)
     return out
@@ -184,7 +203,7 @@ def first_label(text: str, linked: float, block: Block, dense: bool | None) -> b
         return False
     if block.main:
         return True if linked <= LINKED else None
-    if linked > LINKED or "©" in text[:200]:
+    if linked > LINKED or ("©" in text and len(text) < LONG):
         return False
     if len(text) < SHORT and (not dense or len(text) + 2 * len(WIDE.findall(text)) < SHORT):
         return None

@@ -215,3 +215,22 @@ def test_records_parse_by_length():
     record = lambda body: f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
     bodies = ["x\r\n\r\nWARC/1.1\r\n\r\ny", "", "z"]
     assert [b.decode() for _, b in warc.parse_records("".join(map(record, bodies)).encode())] == bodies
+
+
+PROSE = "The town council met on Monday and voted for the new bridge, which is to open in the spring. "
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f'<article><h1>T</h1><div class="long-form"><p>{PROSE}</p></div></article>', f"T\n{PROSE.strip()}"),
+        (f'<article><div class="content-social-media"><p>{PROSE}</p><p>{PROSE}</p></div></article>', f"{PROSE.strip()}\n{PROSE.strip()}"),
+        (f'<article><p>{PROSE * 3}</p><div class="social-share">Share this</div></article>', (PROSE * 3).strip()),
+        (f'<article><p>{PROSE}</p><div class="comments"><p>{PROSE * 5}</p></div></article>', PROSE.strip()),
+        (f"<article><p>{PROSE}So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", f"{PROSE}So x=2 holds."),
+        (f"<body><p>The © sign is as old as the law on it. {PROSE * 3}</p><p>© 2020 The Example</p></body>", f"The © sign is as old as the law on it. {PROSE * 3}".strip()),
+        ("<article><p>" + PROSE * 5000 + "</p></article>", (PROSE * 5000).strip()),
+    ],
+)
+def test_main_text_keeps_all_of_the_article(html, expected):
+    assert main_text.main_text(html) == expected
