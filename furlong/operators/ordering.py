@@ -61,3 +61,26 @@ def positions(
     # Without groups there is one start per partition, which is small at any scale.
     placed = numbered.join(starts if groups else F.broadcast(starts), reduce(lambda a, b: a & b, same))
     return placed.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
+_BUCKETS = 4096
+
+
+def nth_value(df: DataFrame, col: str, n: int) -> tuple[int, int]:
+    """The ``n``-th smallest value (from 1) of an integer column, and how many rows lie below it.
+
+    Rows are neither sorted nor moved: each pass counts them in at most 4096 buckets and goes
+    on inside the one that holds the ``n``-th. A pass narrows the range by that factor, so six
+    suffice for any 64-bit value. ``df`` should be stored, and needs ``n`` rows without NULL.
+    """
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    below = 0
+    while low < high:
+        width = (high - low) // _BUCKETS + 1
+        inside = df.filter(F.col(col).between(low, high)).withColumn("_bucket", F.expr(f"(`{col}` - {low}) div {width}"))
+        for r in inside.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("low"), F.max(col).alias("high")).orderBy("_bucket").collect():
+            if below + r.n >= n:
+                low, high = r.low, r.high
+                break
+            below += r.n
+    return low, below

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.entries import eligible_rows
-from furlong.operators.ordering import positions
+from furlong.operators.ordering import nth_value, positions
 
 # Days since the epoch given to a missing date so that it sorts last.
 _MISSING_DATE_KEY = 2**31 - 1
 
 
+def _date_key(date_col: str) -> Column:
+    return F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), F.lit(_MISSING_DATE_KEY))
+
+
+def split_by_date(df: DataFrame, date_col: str = "prev_date", key: str = "entry_id", train_ratio: float = 0.7) -> DataFrame:
+    """Add ``split`` as :func:`chronological_split` does, without numbering the rows.
+
+    Only the last training row is looked for; each row then tells its part from its own date
+    and key. ``df`` is read several times, so it should be stored; its keys must be integers.
+    """
+    cut = int(float(df.count()) * float(train_ratio))
+    if not cut:
+        return df.withColumn("split", F.lit("test"))
+    keyed = df.select(key, _date_key(date_col).alias("_date_key"))
+    day, before = nth_value(keyed, "_date_key", cut)
+    last, _ = nth_value(keyed.filter(F.col("_date_key") == day), key, cut - before)
+    in_train = (_date_key(date_col) < day) | ((_date_key(date_col) == day) & (F.col(key) <= last))
+    return df.withColumn("split", F.when(in_train, "train").otherwise("test"))
+
+
 def chronological_split(
     df: DataFrame,
     date_col: str = "prev_date",
@@ -29,12 +49,7 @@ def chronological_split(
     Positions are computed on the (key, date) projection only and joined back
     on the key, so the full rows keep their partitioning.
     """
-    keyed = df.select(
-        key,
-        F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), F.lit(_MISSING_DATE_KEY)).alias(
-            "_date_key"
-        ),
-    )
+    keyed = df.select(key, _date_key(date_col).alias("_date_key"))
     n = df.count()
     cut = int(float(n) * float(train_ratio))
     placed = positions(keyed, ["_date_key", key], ranges=ranges).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators import auc_tests
 from furlong.operators import calibration as cal
 from furlong.operators import drift as dr
 from furlong.operators import entries as ent
@@ -57,11 +58,14 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 MODELLING_COLUMNS = [c for c in ENTRY_COLUMNS if c not in ("horse_name", "source_file")]
 
 
+def stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entries with the columns for modelling, stored as the split reads them more than once."""
+    return stored(ent.current_entries(read_table(spark, data_dir, "entries").select(*MODELLING_COLUMNS)), "current-entries")
+
+
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entries, stored as the split reads them more than once, with ``position`` and ``split``."""
-    entries = read_table(spark, data_dir, "entries").select(*MODELLING_COLUMNS)
-    cur = stored(ent.current_entries(entries), "current-entries")
-    return spl.chronological_split(cur, train_ratio=TRAIN_RATIO)
+    """Current entries with ``split``."""
+    return spl.split_by_date(stored_entries(spark, data_dir), train_ratio=TRAIN_RATIO)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_frame(spark, data_dir).select("entry_id", "prev_date", "position", "split")
+    placed = spl.chronological_split(stored_entries(spark, data_dir), train_ratio=TRAIN_RATIO)
+    return placed.select("entry_id", "prev_date", "position", "split")
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +309,12 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.model_compare(test_rows(spark, data_dir), models)
 
 
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is one saved model better than another on the holdout, or is the difference chance?"""
+    ids = [r[0] for r in read_table(spark, data_dir, "model_meta").select("model_id").collect()]
+    return auc_tests.compare_aucs(test_rows(spark, data_dir), [model(spark, data_dir, i) for i in ids])
+
+
 def auc_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.auc_by_iteration(test_rows(spark, data_dir), model(spark, data_dir, CARD_MODEL_ID))
 
@@ -476,6 +487,11 @@ def global_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.global_shap(ex.tree_shap(rows, m), 20)
 
 
+def shap_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features work together in the evaluation model, over all training rows."""
+    return ex.shap_interactions(train_rows(spark, data_dir), model(spark, data_dir, EVAL_MODEL_ID))
+
+
 def shap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the model lean on different features over time?"""
     return ex.shap_by_month(train_rows(spark, data_dir), model(spark, data_dir, EVAL_MODEL_ID))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -75,3 +77,21 @@ def test_jobs_leave_nothing_cached(spark, sf_dir):
     for job in (jobs.roc_curve, jobs.label_slice, jobs.model_compare):
         job(spark, sf_dir).collect()
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_nth_value_equals_sorting(spark):
+    values = [2**62, -(2**40), 5, 5, 5, 5, 6, 7, 10**9, 10**9 + 1, 0] + [5] * 30 + list(range(0, 9_000_000, 300_001))
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    ordered = sorted(values)
+    for n in (1, 2, 3, 20, 36, 40, len(values) - 2, len(values)):
+        assert od.nth_value(df, "v", n) == (ordered[n - 1], sum(v < ordered[n - 1] for v in values))
+
+
+@pytest.mark.parametrize("ratio", [0.0, 0.1, 0.5, 0.7, 0.99, 1.0])
+def test_split_by_date_is_the_chronological_split(spark, ratio):
+    # A third of the rows share a date, some have none.
+    rows = [(i * 7919 % 1000, None if i % 17 == 0 else dt.date(2020, 1, 1) if i % 3 == 0 else dt.date(2019, 1 + i % 12, 1 + i % 28)) for i in range(300)]
+    df = spark.createDataFrame(rows, "entry_id long, prev_date date")
+    placed = spl.chronological_split(df, train_ratio=ratio).select("entry_id", "split")
+    assert sorted(spl.split_by_date(df, train_ratio=ratio).select("entry_id", "split").collect()) == sorted(placed.collect())
+    assert spl.split_by_date(df.limit(0)).count() == 0
