@@ -20,6 +20,7 @@ from furlong.operators import entries as ent
 from furlong.operators import explain as ex
 from furlong.operators import features as feat
 from furlong.operators import folds as fld
+from furlong.operators import form as frm
 from furlong.operators import labels as lab
 from furlong.operators import metrics as met
 from furlong.operators import models as mdl
@@ -32,6 +33,7 @@ from furlong.sources import reports as rep
 from furlong.schema import ENTRY_COLUMNS, FEED_DEFAULT_RACE_ID, PREDICTION_COLUMNS
 from furlong.session import scratch_path, stored
 from furlong.streaming import jobs as sj
+from furlong.streaming import upkeep
 
 TRAIN_RATIO = 0.7
 EVAL_MODEL_ID = 1
@@ -346,6 +348,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.feature_drift(train_rows(spark, data_dir), cards, m.feature_names, m.cat_cols)
 
 
+def card_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how lately and how well every upcoming runner ran, as known before its card."""
+    return frm.card_form(read_table(spark, data_dir, "upcoming_entries"), read_table(spark, data_dir, "entries"))
+
+
 def card_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runners of each upcoming card the model picks, and how far apart it scores them."""
     return sc.card_exposure(batch_scored_cards(spark, data_dir))
@@ -534,3 +541,13 @@ def stream_entry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = sj.start_entry_ingest(files, f"{root}/entries", f"{root}/rejects", f"{root}/checkpoint")
     query.awaitTermination()
     return sj.read_ingested(spark, f"{root}/entries").select(*ef.TYPED_COLUMNS)
+
+
+def entry_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current entries up to date from a stream of deliveries, and read the table back."""
+    root = scratch_path(spark, "current_entries")
+    base = data_dir.rstrip("/")
+    schema = read_table(spark, data_dir, "entries").select(*ENTRY_COLUMNS).schema
+    deliveries = sj.read_parquet_stream(spark, f"{base}/entries*.parquet", schema, base)
+    upkeep.start_upkeep(deliveries, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return upkeep.read_current(spark, f"{root}/table", schema)
