@@ -9,10 +9,9 @@ each distinct word and put together for each text.
 from __future__ import annotations
 
 import re
-import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count, product
+from collections.abc import Iterator
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.pretokens import Remembered, WordModel, byte_characters
+from furlong.llm.pretokens import WordModel, byte_characters
 from furlong.llm.tables import prepare_workers, stored
 
+KEPT_WORDS = 250_000  # in each of two generations
 LONGEST_KEPT = 64  # longer stretches without a space are aligned anew each time
 LISTED_LINKS = 64  # links of larger groups are counted by pair of ids, as a long group has their product
+TEXTS_AT_ONCE = 256
+BROADCAST_PAIRS = 1_000_000  # linked id pairs sent to all workers at most, some 50 MB
+# White space before a space, and spaces that end a text, where words take more care than a split at spaces.
+_ODD_SPACE = re.compile(r"\s | \Z")
 # Where a word's spaces begin, after another word. Spaces that end a text stay with the word before them.
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= +[^ ])")
 ALIGNED = (
@@ -37,14 +41,16 @@ class ByteTokens:
 
     def __init__(self, tokenizer_json: str):
         self.model = WordModel(tokenizer_json)
+        self.model.parts.limit = KEPT_WORDS
         self.model.tokenizer.encode_special_tokens = True
         as_byte = {c: b for b, c in byte_characters().items()}
         self.bytes = {i: bytes(map(as_byte.__getitem__, t)) for t, i in self.model.tokenizer.get_vocab(with_added_tokens=False).items()}
         self.ends_at_spaces = self.model.pretokens(" ab.\n cd") == self.model.pretokens(" ab.\n") + self.model.pretokens(" cd")
 
-    def ids(self, text: str) -> tuple[int, ...]:
-        ids = self.model.ids(text)
-        return struct.unpack(f"<{len(ids) // 4}I", ids)
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words with a space put before each, one word after another, and each word's number of tokens."""
+        found = [self.model.ids(" " + word) for word in words]
+        return np.frombuffer(b"".join(found), "<u4").astype(np.int64), np.array([len(ids) // 4 for ids in found])
 
 
 class PieceTokens:
@@ -60,67 +66,123 @@ class PieceTokens:
         }
         self.ends_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def ids(self, text: str) -> list[int]:
-        """Token ids of a text that starts with the space that the model adds."""
-        return self.model.encode(text[1:], add_bos=False, add_eos=False)
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As for :class:`ByteTokens`; the model puts the spaces."""
+        found = self.model.encode(words, add_bos=False, add_eos=False, num_threads=1)
+        sizes = np.array([len(ids) for ids in found])
+        return np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes
 
 
-def common_groups(a_ends: Iterable[int], b_ends: Iterable[int]) -> list[tuple[int, int]]:
+def common_groups(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each of two lists lie before each offset where tokens of both end."""
-    a_index = dict(zip(a_ends, count(1)))
-    b_index = dict(zip(b_ends, count(1)))
-    return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
+    a_index = dict(zip(a_ends, range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+    common = sorted(a_index.keys() & b_index.keys())
+    return np.array([a_index[end] for end in common], np.int64), np.array([b_index[end] for end in common], np.int64)
+
+
+def ids_as_text(size: int, last: str) -> np.ndarray:
+    """Each id with a comma after it, then each id with ``last`` after it, which ends a group."""
+    return np.array([f"{i}{end}" for end in (",", last) for i in range(size)], object)
 
 
 class Aligner:
-    """Groups and links of texts that start with a space."""
+    """Groups and links of texts, from those of their words."""
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         self.a, self.b = a, b
-        self.split = _BEFORE_WORD.split if a.ends_at_spaces and b.ends_at_spaces else lambda text: [text]
-        self.words = Remembered(self.align_word)
-
-    def align_word(self, word: str) -> tuple[int, int, str, bytes, tuple] | None:
-        """Numbers of tokens, groups as text, and links; None if the tokens do not spell the word.
+        self.a_size, self.b_size = (np.array([len(t.bytes.get(i, b"")) for i in range(max(t.bytes) + 1)]) for t in (a, b))
+        self.a_text, self.b_text = ids_as_text(len(self.a_size), "|"), ids_as_text(len(self.b_size), ";")
+        self.words: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
+
+    def split(self, text: str) -> list[str]:
+        """Words without the space before each, one of which is put before the text."""
+        if not (self.a.ends_at_spaces and self.b.ends_at_spaces):
+            return [text]
+        if text[0] != " " and not _ODD_SPACE.search(text):
+            return text.split(" ")
+        return [word[1:] for word in _BEFORE_WORD.split(" " + text)]
+
+    def spelled(self, word: str) -> bool:
+        (a_ids, _), (b_ids, _) = self.a.ids([word]), self.b.ids([word])
+        return b"".join(map(self.a.bytes.get, a_ids.tolist())) == b"".join(map(self.b.bytes.get, b_ids.tolist())) == f" {word}".encode()
+
+    def align_words(self, words: list[str]) -> Iterator[tuple[int, int, str, bytes, tuple]]:
+        """Numbers of tokens, groups as text, and links of words that their tokens spell.
 
         Links are id pairs, as a * 2**32 + b, repeats included. Those of large groups are given
-        once each with their number.
+        once each with their number. The words are aligned as one text: each ends a group.
+        """
+        (a_ids, n_a), (b_ids, n_b) = self.a.ids(words), self.b.ids(words)
+        a_end, b_end = common_groups(np.cumsum(self.a_size[a_ids]).tolist(), np.cumsum(self.b_size[b_ids]).tolist())
+        a_start, b_start = np.append(0, a_end[:-1]), np.append(0, b_end[:-1])
+        in_a, in_b = a_end - a_start, b_end - b_start
+
+        # A group's text is its a-ids, then its b-ids.
+        text = np.empty(len(a_ids) + len(b_ids), object)
+        a_last, b_last = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+        a_last[a_end - 1], b_last[b_end - 1] = len(self.a_size), len(self.b_size)
+        text[np.arange(len(a_ids)) + np.repeat(b_start, in_a)] = self.a_text[a_ids + a_last]
+        text[np.arange(len(b_ids)) + np.repeat(a_end, in_b)] = self.b_text[b_ids + b_last]
+        text, text_ends = text.tolist(), np.cumsum(n_a + n_b).tolist()
+
+        listed = np.where(in_a * in_b <= LISTED_LINKS, in_a * in_b, 0)
+        group, link_ends = np.repeat(np.arange(len(listed)), listed), np.cumsum(listed)
+        nth = np.arange(len(group)) - np.repeat(link_ends - listed, listed)
+        links = a_ids[a_start[group] + nth // in_b[group]] << 32 | b_ids[b_start[group] + nth % in_b[group]]
+        word_of_group = np.searchsorted(np.cumsum(n_a), a_end)
+        word_ends = link_ends[np.searchsorted(word_of_group, np.arange(len(words)), "right") - 1].tolist()
+        many: dict[int, tuple] = {}
+        for g in np.flatnonzero(listed == 0).tolist():
+            counts = Counter(a_ids[a_start[g] : a_end[g]].tolist()), Counter(b_ids[b_start[g] : b_end[g]].tolist())
+            pairs = tuple((a << 32 | b, n * m) for (a, n), (b, m) in product(*(c.items() for c in counts)))
+            many[int(word_of_group[g])] = many.get(int(word_of_group[g]), ()) + pairs
+
+        text_start = link_start = 0
+        for word, (a, b, text_end, link_end) in enumerate(zip(n_a.tolist(), n_b.tolist(), text_ends, word_ends)):
+            yield a, b, "".join(text[text_start:text_end]), links[link_start:link_end].tobytes(), many.get(word, ())
+            text_start, link_start = text_end, link_end
+
+    def learn(self, words: set[str]) -> None:
+        """Have all ``words`` in ``self.words``, None for those that their tokens do not spell."""
+        if len(self.words) > KEPT_WORDS:
+            self.words, self.older = {}, self.words
+        new = [w for w in words if w not in self.words]
+        self.words.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.older]
+        spelled = b"".join(map(self.b.bytes.get, self.b.ids(new)[0].tolist())) == "".join(f" {w}" for w in new).encode()
+        good = new if spelled else [w for w in new if self.spelled(w)]
+        self.words.update(dict.fromkeys(new))
+        if good:
+            self.words.update(zip(good, self.align_words(good)))
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, np.ndarray, np.ndarray]]:
+        """For each text its numbers of tokens, groups as text, linked id pairs and their numbers of links.
+
+        All is empty for a text that the tokens do not spell.
         """
-        a_ids, b_ids = self.a.ids(word), self.b.ids(word)
-        a_parts, b_parts = [*map(self.a.bytes.__getitem__, a_ids)], [*map(self.b.bytes.__getitem__, b_ids)]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return None
-        groups, links, many, a_start, b_start = [], [], (), 0, 0
-        for a_end, b_end in common_groups(accumulate(map(len, a_parts)), accumulate(map(len, b_parts))):
-            if a_end - a_start == b_end - b_start == 1:
-                a, b = a_ids[a_start], b_ids[b_start]
-                groups.append(f"{a}|{b}")
-                links.append(a << 32 | b)
-            else:
-                a_group, b_group = a_ids[a_start:a_end], b_ids[b_start:b_end]
-                groups.append(f"{','.join(map(str, a_group))}|{','.join(map(str, b_group))}")
-                if len(a_group) * len(b_group) <= LISTED_LINKS:
-                    links += [a << 32 | b for a in a_group for b in b_group]
-                else:
-                    pairs = product(Counter(a_group).items(), Counter(b_group).items())
-                    many += tuple((a << 32 | b, n * m) for (a, n), (b, m) in pairs)
-            a_start, b_start = a_end, b_end
-        return len(a_ids), len(b_ids), ";".join(groups), struct.pack(f"={len(links)}q", *links), many
-
-    def __call__(self, text: str) -> tuple[int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of tokens, groups as text, each linked id pair and its number of links; nothing if tokens do not spell the text."""
-        words, align = self.words, self.align_word
-        found = [words[w] if len(w) <= LONGEST_KEPT else align(w) for w in self.split(" " + text)] if text else [None]
-        if None in found:
+        split = [self.split(t) if t else [] for t in texts]
+        distinct = set(chain.from_iterable(split))
+        self.learn(distinct)
+        found = [self.join([*map(self.words.__getitem__, words)]) for words in split]
+        for word in distinct:
+            if len(word) > LONGEST_KEPT:
+                del self.words[word]
+        return found
+
+    @staticmethod
+    def join(words: list[tuple | None]) -> tuple[int, int, str, np.ndarray, np.ndarray]:
+        if not words or None in words:
             return 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        n_a, n_b, groups, links, many = zip(*found)
+        n_a, n_b, groups, links, many = zip(*words)
         pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
         if any(many):
             total = Counter(dict(zip(pairs.tolist(), times.tolist())))
             for pair, n in chain.from_iterable(many):
                 total[pair] += n
             pairs, times = np.array([*total], np.int64), np.array([*total.values()], np.int64)
-        return sum(n_a), sum(n_b), ";".join(groups), pairs, times
+        return sum(n_a), sum(n_b), "".join(groups)[:-1], pairs, times
 
 
 _aligners: dict[int, Aligner] = {}
@@ -134,12 +196,12 @@ def _aligning(files: Broadcast):
         key = hash(files.value)
         if key not in _aligners:
             _aligners[key] = Aligner(ByteTokens(files.value[0]), PieceTokens(files.value[1]))
-        for batch in batches:
-            found = [_aligners[key](text or "") for text in batch.column(1).to_pylist()]
-            n_a, n_b, groups, pairs, times = zip(*found) if found else [()] * 5
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            found = _aligners[key].align(batch.column(1).to_pylist())
+            n_a, n_b, groups, pairs, times = zip(*found)
             ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-            ids = np.concatenate([np.zeros(0, np.int64), *pairs])
-            linked = np.concatenate([np.zeros(0, np.int64), *times])
+            ids = np.concatenate(pairs)
+            linked = np.concatenate(times)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -185,16 +247,17 @@ def count_links(aligned: DataFrame) -> DataFrame:
     the counts of the row's links. Both are 0 without links. The columns ``a_ids``, ``b_ids``
     and ``times`` are dropped, others stay.
 
-    Counts are stored before they are joined back, so Spark knows their size: it broadcasts
-    them while they are small and joins by key beyond that.
+    Up to ``BROADCAST_PAIRS`` counted pairs go to every worker. More are joined by key, which
+    shuffles each row's links.
     """
     rows = stored(aligned.withColumn("__row", F.monotonically_increasing_id()), "aligned-tokens")
     links = rows.select("__row", F.inline(F.arrays_zip("a_ids", "b_ids", "times")))
     counts = stored(links.groupBy("a_ids", "b_ids").agg(F.count(F.lit(1)).alias("count")), "link-counts")
     highest = counts.groupBy("a_ids").agg(F.max("count").alias("highest"))
     judged = stored(counts.join(highest, "a_ids").select("a_ids", "b_ids", "count", (F.col("count") == F.col("highest")).alias("best")), "judged-links")
+    few = judged.count() <= BROADCAST_PAIRS
     sums = (
-        links.join(judged, ["a_ids", "b_ids"])
+        links.join(F.broadcast(judged) if few else judged.hint("merge"), ["a_ids", "b_ids"])
         .groupBy("__row")
         .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("count") * F.col("times")).alias("count_sum"))
     )

@@ -96,7 +96,9 @@ def aligned_directly(a, b, text):
     return len(a_tokens.ids), len(pieces), ";".join(groups), links
 
 
-def test_alignment_and_link_counts(spark):
+@pytest.mark.parametrize("broadcast_pairs", [0, 1_000_000])
+def test_alignment_and_link_counts(spark, monkeypatch, broadcast_pairs):
+    monkeypatch.setattr(token_alignment, "BROADCAST_PAIRS", broadcast_pairs)
     a, b = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     a.encode_special_tokens = True
     texts = [*TEXTS, "no id here", TEXTS[0]]  # every row counts, the repeated one and the one without an id too
@@ -124,8 +126,8 @@ def test_alignment_of_no_rows(spark):
 
 def test_links_of_a_group_without_common_ends():
     # Made-up token lengths: ends meet only at the last byte.
-    assert token_alignment.common_groups([1, 3, 5, 6], [2, 4, 6]) == [(4, 3)]
-    assert token_alignment.common_groups([2, 4, 4], [4]) == [(3, 1)]
+    assert [e.tolist() for e in token_alignment.common_groups([1, 3, 5, 6], [2, 4, 6])] == [[4], [3]]
+    assert [e.tolist() for e in token_alignment.common_groups([2, 4, 4], [4])] == [[3], [1]]
 
 
 def ranked_directly(texts, items, k):
