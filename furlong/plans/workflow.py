@@ -161,20 +161,27 @@ class FinalFit:
     n_test: int
     test_auc: float | None
     predictions: DataFrame
+    package: str
 
 
-def refit_and_evaluate(spark: SparkSession, data_dir: str, trials: DataFrame, study_id: int = 1) -> FinalFit:
-    """Refit on all eligible training rows with the best parameters; holdout AUC."""
+def refit_and_evaluate(
+    spark: SparkSession, data_dir: str, trials: DataFrame, study_id: int = 1, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE
+) -> FinalFit:
+    """Refit on all eligible training rows with the best parameters, save the model as a package, and take its holdout AUC."""
     _, train, test = _train_parts(spark, data_dir)
-    alpha, gamma, params, _ = best_settings(trials, study_id)
-    fit, n_train = fit_on_training_rows(train, alpha, gamma, params)
+    alpha, gamma, params, values = best_settings(trials, study_id)
+    fit, n_train = fit_on_training_rows(train, alpha, gamma, params, max_rounds, patience)
+    package = scratch_path(spark, "final_model")
+    pkg.save_model_package(
+        tr.node_table(fit.model), package, fit.model.feature_names, fit.model.cat_cols, sorted(values.items()), jobs.EVAL_THRESHOLD
+    )
     preds = stored(sc.prediction_frame(test, fit.model, jobs.EVAL_THRESHOLD).select(*PREDICTION_COLUMNS), "predictions")
     auc = met.roc_auc(preds).first()
-    return FinalFit(fit, n_train, int(auc.n_pos + auc.n_neg), auc.auc, preds)
+    return FinalFit(fit, n_train, int(auc.n_pos + auc.n_neg), auc.auc, preds, package)
 
 
 def final_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit with study 1's best trial; one summary row."""
+    """Refit with study 1's best trial and save the model as a package; one summary row."""
     final = refit_and_evaluate(spark, data_dir, jobs.read_table(spark, data_dir, "study_trials"), 1)
     row = [(final.n_train, final.n_test, final.fit.model.num_trees, final.test_auc)]
     return spark.createDataFrame(row, "n_train long, n_test long, num_trees int, test_auc double")
