@@ -143,7 +143,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(F.count("*").alias("texts"), F.sum("count").alias("group_size"))
         .withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(F.raise_error(F.lit("two texts share a SHA-256 digest")).cast("long")))
     )
-    best = suspects.groupBy("digest").agg(F.max(F.struct("n_chars", (-F.col("id")).alias("minus_id"))).alias("best"))
+    best = suspects.groupBy("digest").agg(F.max(F.struct(F.col("id").isNotNull().alias("has_id"), "n_chars", (-F.col("id")).alias("minus_id"))).alias("best"))
     best = best.select("digest", (-F.col("best.minus_id")).alias("keep_id"))
     grouped = suspects.join(best.join(same_bytes, "digest"), "digest").select("id", "keep_id", "group_size", "digest")
     alone = flagged.filter("not suspect").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")

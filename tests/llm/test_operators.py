@@ -45,6 +45,14 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_copies_without_ids_give_way(spark):
+    rows = [(None, "same   text"), (7, "same text"), (9, "same  text"), (None, "alone"), (None, "a lone")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in found) == [
+        (0, 0, 2, True), (0, 0, 2, True), (0, 9, 3, False), (7, 9, 3, False), (9, 9, 3, True)
+    ]
+
+
 def test_similar_documents(docs, none):
     rows = {r["doc_id"]: r for r in shingle_join.similar_documents(docs, 3, 90).collect()}
     assert [rows[i]["component_id"] for i in (1, 2, 3, 4, 5, 6, 7, 8)] == [1, 1, 1, 4, 5, 6, 7, 8]
@@ -88,6 +96,22 @@ def test_archives(spark):
         assert (rows[page_id]["payload_bytes"], rows[page_id]["payload_digest"]) == (len(data), hashlib.sha256(data).hexdigest())
 
 
+def test_archives_of_repeated_ids(spark):
+    a, b, c = "a" * 150, "b" * 160, "c" * 170
+    pages = [(1, a), (2, b), (3, a), (3, b), (3, c), (3, None), (2, b), (None, a)]
+    path = tables.scratch_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string"), path)
+    found = warc.resolve_revisits(warc.read_archives(spark, path)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in found) == [
+        (0, 150, "response", 0), (1, 150, "response", 0), (2, 160, "response", 0), (2, 160, "response", 0),
+        (3, 0, "response", 0), (3, 150, "revisit", 1), (3, 160, "revisit", 2), (3, 170, "response", 0),
+    ]
+    assert {r["payload_digest"] for r in found} == {hashlib.sha256(t.encode()).hexdigest() for t in (a, b, c, "")}
+    empty = tables.scratch_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.resolve_revisits(warc.read_archives(spark, empty)).count() == 0
+
+
 def test_languages(spark, docs):
     rows = [("en", "the house and the garden of the town")] * 5 + [("de", "das haus und der garten der stadt")] * 5 + [(None, "x"), ("en", None)]
     trees = language_id.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
