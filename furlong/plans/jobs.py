@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators import auc_interval as aint
 from furlong.operators import auc_tests
 from furlong.operators import calibration as cal
 from furlong.operators import drift as dr
@@ -311,6 +312,12 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.model_compare(test_rows(spark, data_dir), models)
 
 
+def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the holdout AUC is; runners of a race stay together, lost race ids join nothing."""
+    race = F.when(F.col("race_id") != FEED_DEFAULT_RACE_ID, F.col("race_id"))
+    return aint.auc_interval(holdout_predictions(spark, data_dir), race)
+
+
 def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is one saved model better than another on the holdout, or is the difference chance?"""
     ids = [r[0] for r in read_table(spark, data_dir, "model_meta").select("model_id").collect()]
