@@ -34,7 +34,7 @@ def merge_versions(rows: DataFrame, key: str = "entry_id") -> DataFrame:
     return latest.select(key, "_row.*").join(times, key).select(*rows.columns)
 
 
-def _listed(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+def listed_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
     """The batch that wrote each part last, of the batches below ``before``."""
     try:
         listed = spark.read.schema("part long, batch long").parquet(f"{root}/listed/*")
@@ -46,7 +46,8 @@ def _listed(spark: SparkSession, root: str, before: int | None = None) -> dict[i
     return dict(listed.groupBy("part").agg(F.max("batch")).collect())
 
 
-def _read_parts(spark: SparkSession, root: str, parts: dict[int, int], schema: T.StructType) -> DataFrame:
+def read_parts(spark: SparkSession, root: str, parts: dict[int, int], schema: T.StructType | str) -> DataFrame:
+    """The rows of the listed ``parts``, each as its batch left it."""
     paths = [f"{root}/rows/{batch}/_part={part}" for part, batch in sorted(parts.items())]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
@@ -62,8 +63,8 @@ def merge_delivery(delivery: DataFrame, root: str, batch: int) -> list[int]:
     touched = [r[0] for r in delivery.select(part).distinct().collect()]
     if not touched:
         return []
-    stored = {p: b for p, b in _listed(spark, root, batch).items() if p in set(touched)}
-    merged = merge_versions(_read_parts(spark, root, stored, rows.schema).unionByName(rows))
+    stored = {p: b for p, b in listed_parts(spark, root, batch).items() if p in set(touched)}
+    merged = merge_versions(read_parts(spark, root, stored, rows.schema).unionByName(rows))
     merged.withColumn("_part", part).repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(f"{root}/rows/{batch}")
     spark.createDataFrame([(p, batch) for p in touched], "part long, batch long").coalesce(1).write.mode("overwrite").parquet(f"{root}/listed/{batch}")
     return sorted(touched)
@@ -75,7 +76,7 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     ``schema`` is that of the delivered entries.
     """
     with_history = T.StructType([*schema.fields, T.StructField("_loads", T.ArrayType(T.TimestampType()))])
-    rows = _read_parts(spark, root, _listed(spark, root), with_history)
+    rows = read_parts(spark, root, listed_parts(spark, root), with_history)
     return rows.withColumn("first_loaded_at", F.array_min("_loads")).withColumn("versions", F.size("_loads").cast("long")).drop("_loads")
 
 
