@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,9 +71,33 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return current
 
 
+# Folders named within each open block of temporary_tables.
+_SCRATCH: list[list[str]] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/furlong/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/furlong/{name}-{uuid.uuid4().hex[:12]}"
+    for made in _SCRATCH:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that were named within the block once it ends.
+
+    Whatever is still needed afterwards must have been written to a folder named before it.
+    """
+    made: list[str] = []
+    _SCRATCH.append(made)
+    try:
+        yield
+    finally:
+        _SCRATCH[:] = [other for other in _SCRATCH if other is not made]
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
