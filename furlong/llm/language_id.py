@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from furlong.llm.tables import prepare_workers
 
@@ -189,26 +190,33 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 3000) -> ContextTree
     return ContextTrees(counts) if len(counts) else None
 
 
-def _classify(trees):
+def _judge(known: ContextTrees | None, texts: list[str | None]) -> list[pa.Array]:
+    """Language, score and whether there is a letter, for each text."""
+    has_letter = np.array([bool(t) and (t.isalpha() or any(map(str.isalpha, t))) for t in texts], bool)
+    names, scores = ["und"] * len(texts), np.zeros(len(texts))
+    if known is not None and has_letter.any():
+        rows = np.flatnonzero(has_letter)
+        data = [prepare(texts[i]) for i in rows]
+        bits = known.code_lengths(data)
+        best = bits.argmin(1)
+        # Bytes are far from independent: a sixteenth of the difference in bits counts.
+        odds = np.exp2(-(bits - bits.min(1, keepdims=True)) / 16)
+        scores[rows] = 1 / odds.sum(1)
+        for row, lang in zip(rows.tolist(), best.tolist()):
+            names[row] = known.languages[lang]
+    return [pa.array(names, pa.string()), pa.array(scores), pa.array(has_letter)]
+
+
+FOUND = ["lang_pred", "score", "has_letter"]
+
+
+def _classify(trees, text_at: int, kept: list[int]):
+    """Judge the texts in column ``text_at``; the columns ``kept`` are passed on."""
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = trees.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            has_letter = np.array([bool(t) and (t.isalpha() or any(map(str.isalpha, t))) for t in texts], bool)
-            names, scores = ["und"] * len(texts), np.zeros(len(texts))
-            if known is not None and has_letter.any():
-                rows = np.flatnonzero(has_letter)
-                data = [prepare(texts[i]) for i in rows]
-                bits = known.code_lengths(data)
-                best = bits.argmin(1)
-                # Bytes are far from independent: a sixteenth of the difference in bits counts.
-                odds = np.exp2(-(bits - bits.min(1, keepdims=True)) / 16)
-                scores[rows] = 1 / odds.sum(1)
-                for row, lang in zip(rows.tolist(), best.tolist()):
-                    names[row] = known.languages[lang]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(has_letter)], ["doc_id", "lang_pred", "score", "has_letter"]
-            )
+            found = _judge(trees.value, batch.column(text_at).to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *found], [*(batch.schema.names[i] for i in kept), *FOUND])
 
     return classify
 
@@ -223,5 +231,17 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str =
     prepare_workers(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(trees)
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
-        _classify(model), "doc_id long, lang_pred string, score double, has_letter boolean"
+        _classify(model, 1, [0]), "doc_id long, lang_pred string, score double, has_letter boolean"
     )
+
+
+def add_language(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with the columns of :func:`predict_language` beside their own, in one pass without a join.
+
+    Columns of ``docs`` that already have the names ``lang_pred``, ``score`` or ``has_letter`` are replaced.
+    """
+    prepare_workers(docs.sparkSession)
+    docs = docs.drop(*FOUND)
+    model = docs.sparkSession.sparkContext.broadcast(trees)
+    schema = T.StructType(list(docs.schema.fields)).add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
+    return docs.mapInArrow(_classify(model, docs.columns.index(text_col), list(range(len(docs.columns)))), schema)
