@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` has the columns of ``documents``,
 and returns what it keeps; the last returns packed pieces. ``run`` writes every stage's
-result as Parquet in the shared scratch folder and reads it again for the next.
+result as Parquet in the shared scratch folder and reads it again for the next; what else a
+stage stored on its way is deleted then.
 
 Ids may repeat or be missing, so the stages decide by a number of their own for each row,
 ``row_number``, which the first stage adds.
@@ -11,12 +12,14 @@ Ids may repeat or be missing, so the stages decide by a number of their own for
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm import decontamination, exact_dedup, language_id, packing, shingle_join
 from furlong.llm.tables import drop_listed, read_table, stored
+from furlong.session import scratch_path, temporary_tables
 
 ROW = "row_number"
 
@@ -39,14 +42,20 @@ def without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
     return drop_listed(docs, stored(found.select(F.col("doc_id").alias(ROW)), name), ROW)
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language: no text, or no letter in it.
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Drop documents without text in any language, and state the language of those that lack it in ``lang``.
 
-    Without labelled texts to learn from, no language is known, and all others stay.
+    Text in no language is a null text, or one without a letter. With ``wanted``, documents whose
+    text is in another language go too. Without labelled texts to learn from, no language is
+    known, and every text with a letter stays.
     """
     docs = numbered(docs)
-    languages = language_id.predict_language(docs, language_id.learn_languages(docs), id_col=ROW)
-    return without(docs, languages.filter("not has_letter"), "no-language")
+    trees = language_id.learn_languages(docs)
+    found = language_id.add_language(docs, trees).filter("has_letter")
+    if wanted is not None and trees is not None:
+        found = found.filter(F.col("lang_pred").isin(*wanted))
+    known = F.when(F.col("lang_pred") != "und", F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -86,5 +95,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents`` of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-')}")
+        path = scratch_path(spark, f"pipeline-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
