@@ -1,8 +1,9 @@
 """Training jobs and the end-to-end workflow.
 
 These jobs fit models, so their cost is set by the boosting budget.
-``boosted_fit`` and ``final_train_eval`` fit one model with MLlib on all rows;
-``cross_validate``, ``param_search`` and ``full_workflow`` need many fits and run
+``boosted_fit`` and ``final_train_eval`` fit one model with MLlib on all rows, and
+``cross_validate`` one for each fold with resumable boosting (:mod:`furlong.operators.boosting`);
+``param_search`` and ``full_workflow`` need hundreds of fits and run
 them side by side on a bounded sample (:mod:`furlong.operators.sampled_fit`). Defaults follow the workflow: learning
 rate 0.05, at most 5000 rounds, 200 rounds of patience, five grouped folds
 and a 100-trial search.
@@ -33,7 +34,7 @@ from furlong.operators import study as st
 from furlong.operators import training as tr
 from furlong.operators import walk_forward as wf
 from furlong.plans import jobs
-from furlong.schema import PREDICTION_COLUMNS
+from furlong.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PREDICTION_COLUMNS
 from furlong.session import checkpoint_root, scratch_path, stored
 from furlong.sources import package as pkg
 from furlong.sources import reports as rep
@@ -109,20 +110,41 @@ def model_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_folds(
-    spark: SparkSession, folds: DataFrame, sample: sf.Sample, values: dict[str, float], n_splits: int, max_rounds: int, patience: int
+    folds: DataFrame,
+    values: dict[str, float],
+    n_splits: int = N_SPLITS,
+    max_rounds: int = MAX_ROUNDS,
+    patience: int = PATIENCE,
+    seed: int = SEED,
+    folder: str | None = None,
 ) -> list[srch.FoldResult]:
-    """Fit on the sampled rows outside each fold; the AUC is that of all rows of the fold.
+    """For each fold, a model fitted on all labelled rows of the others and judged on all rows of the fold.
 
-    ``n_train`` counts the rows fitted on and ``n_valid`` the rows scored.
+    ``folds`` are eligible training rows with their ``fold``; ``values`` are label and tree
+    parameters. A race lies in one fold, so its labels are the same whichever folds are fitted.
+    The models grow side by side. With ``folder``, a stopped run goes on from the trees in it.
     """
-    models = sf.fit_fold_models(spark, sample, list(range(n_splits)), values, max_rounds, patience, SEED)
-    labelled = sample.labels(values["alpha"], values["gamma"]) > 0
+    labelled = lab.soft_label(folds, values.get("alpha", 3.0), values.get("gamma", 0.3))
+    inside = [F.col("fold") == f for f in range(n_splits)]
+    rows = stored(
+        labelled.select(
+            "fold",
+            "next_top3",
+            *FEATURES,
+            *[F.when(~held, F.col("y_soft")).alias(f"label_{f}") for f, held in enumerate(inside)],
+            *[F.when(held, F.col("next_top3")).alias(f"outcome_{f}") for f, held in enumerate(inside)],
+        ),
+        "labelled-folds",
+    )
+    n_train = rows.agg(*[F.count(f"label_{f}") for f in range(n_splits)]).first()
+    labels, outcomes = [f"label_{f}" for f in range(n_splits)], [f"outcome_{f}" for f in range(n_splits)]
+    params = tr.TreeParams.from_dict(values)
+    models = bst.fit_forests(rows, labels, outcomes, params, NUMERIC_FEATURES, CATEGORICAL_FEATURES, max_rounds, patience, seed, folder)
     results = []
-    for f, model in sorted(models.items()):
-        found = met.roc_auc(sc.raw_score(folds.filter(F.col("fold") == f), model), "raw", "next_top3").first()
-        n_train = int((labelled & (sample.fold != f)).sum())
+    for f, model in enumerate(models):
+        found = met.roc_auc(sc.raw_score(rows.filter(inside[f]), model), "raw", "next_top3").first()
         auc = float("nan") if found.auc is None else found.auc
-        results.append(srch.FoldResult(f, n_train, found.n_pos + found.n_neg, model.num_trees, auc, []))
+        results.append(srch.FoldResult(f, n_train[f], found.n_pos + found.n_neg, model.num_trees, auc, []))
     return results
 
 
@@ -130,8 +152,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped five-fold cross-validated AUC for alpha 3, gamma 0.3, learning rate 0.05."""
     _, train, _ = _train_parts(spark, data_dir)
     folds = stored(fld.group_kfold(train, N_SPLITS), "folds")
-    values = {"alpha": 3.0, "gamma": 0.3, "learning_rate": 0.05}
-    return srch.cv_table(spark, score_folds(spark, folds, sf.draw_sample(train, folds), values, N_SPLITS, MAX_ROUNDS, PATIENCE))
+    return srch.cv_table(spark, score_folds(folds, {"alpha": 3.0, "gamma": 0.3, "learning_rate": 0.05}))
 
 
 def param_search(spark: SparkSession, data_dir: str) -> DataFrame:
