@@ -95,3 +95,17 @@ def test_split_by_date_is_the_chronological_split(spark, ratio):
     placed = spl.chronological_split(df, train_ratio=ratio).select("entry_id", "split")
     assert sorted(spl.split_by_date(df, train_ratio=ratio).select("entry_id", "split").collect()) == sorted(placed.collect())
     assert spl.split_by_date(df.limit(0)).count() == 0
+
+
+def test_current_entries_need_no_large_tasks(spark, sf_dir):
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32kb", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        parts = len(jobs.current(spark, sf_dir).inputFiles())
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert parts > 2
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
