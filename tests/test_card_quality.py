@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from furlong.operators import calibration, drift
 from furlong.operators import metrics as met
@@ -34,6 +35,19 @@ def test_calibration_is_the_closest_rising_function(spark):
     assert {r.top3_prob for r in calibration.calibrate(cards, known.limit(0)).collect()} == {None}
 
 
+def test_calibration_scores_known_rows_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(number):
+        scored.add(1)
+        return number / 100
+
+    known = spark.range(100).select(score("id").alias("raw"), (F.col("id") % 2).alias("next_top3"))
+    assert calibration.calibrate(spark.createDataFrame([(0.5,)], "raw double"), known).count() == 1
+    assert scored.value == 100
+
+
 def brute_drift(train: list, cards: list, numeric: bool) -> float:
     known = sorted(v for v in train if v is not None)
     edges = [known[math.ceil(i * len(known) / 10) - 1] for i in range(1, 10)] if numeric else []
