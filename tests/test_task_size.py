@@ -26,7 +26,7 @@ def test_files_are_read_in_small_splits(session, given, used):
     assert session.conf.get(SPLIT, None) == given
 
 
-@pytest.mark.parametrize("job", [jobs.feature_projection, jobs.prob_and_label, jobs.raw_score, jobs.eligible_rows])
+@pytest.mark.parametrize("job", [jobs.feature_projection, jobs.prob_and_label, jobs.raw_score, jobs.eligible_rows, jobs.entry_issues])
 def test_jobs_find_current_entries_in_small_splits(session, small_dir, monkeypatch, job):
     splits = []
     monkeypatch.setattr(jobs, "stored", lambda df, name: splits.append(session.conf.get(SPLIT)) or df)
