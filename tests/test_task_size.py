@@ -32,3 +32,10 @@ def test_jobs_find_current_entries_in_small_splits(session, small_dir, monkeypat
     monkeypatch.setattr(jobs, "stored", lambda df, name: splits.append(session.conf.get(SPLIT)) or df)
     job(session, small_dir)
     assert splits == [f"{32 << 20}b"]
+
+
+def test_holdout_is_scored_in_small_splits(session, small_dir, monkeypatch):
+    splits = {}
+    monkeypatch.setattr(jobs, "stored", lambda df, name: splits.update({name: session.conf.get(SPLIT)}) or df)
+    jobs.holdout_predictions(session, small_dir)
+    assert splits["predictions"] == f"{32 << 20}b"
