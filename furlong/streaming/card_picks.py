@@ -62,7 +62,8 @@ def merge_announcements(announced: DataFrame, model: TreeModel, root: str, batch
     and date. Batches must come in ascending order. The last one may come again after a failure.
     """
     spark = announced.sparkSession
-    arrived = stored(scored_announcements(announced, model), "announcements").withColumn("_part", F.unix_date("card_date").cast("long"))
+    # A batch can come in a few large files, which would leave most cores without rows to score.
+    arrived = stored(scored_announcements(announced.hint("rebalance"), model), "announcements").withColumn("_part", F.unix_date("card_date").cast("long"))
     touched = {r[0] for r in arrived.select("_part").distinct().collect()}
     if not touched:
         return

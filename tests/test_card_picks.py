@@ -49,3 +49,16 @@ def test_a_revision_changes_only_its_date(spark, small_dir):
     assert len(set(card_picks.listed_parts(spark, root).values())) == 2
     card_picks.merge_announcements(revised.limit(0), model, root, 2)
     assert card_picks.read_picks(spark, root).count() == len(after)
+
+
+def test_a_batch_from_one_file_is_scored_in_several_tasks(spark, small_dir, monkeypatch):
+    cards = jobs.read_table(spark, small_dir, "upcoming_entries").withColumn("version", F.lit(1)).coalesce(1)
+    tasks, store = {}, card_picks.stored
+    monkeypatch.setattr(card_picks, "stored", lambda df, name: tasks.update({name: df.rdd.getNumPartitions()}) or store(df, name))
+    joining = "spark.sql.adaptive.coalescePartitions.enabled"  # few rows would be put together again
+    spark.conf.set(joining, "false")
+    try:
+        card_picks.merge_announcements(cards, jobs.model(spark, small_dir, jobs.CARD_MODEL_ID), scratch_path(spark, "picks-test"), 0)
+    finally:
+        spark.conf.set(joining, "true")
+    assert tasks["announcements"] > 1
